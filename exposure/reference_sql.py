@@ -40,4 +40,9 @@ def load_sql(name: str, **params) -> str:
     """The reference statement of query ``name`` with its parameters filled in."""
     package = available()[name]
     text = resources.files(package).joinpath(f"{name}.sql").read_text()
-    return Template(text).substitute({k: sql_literal(v) for k, v in params.items()})
+    values = {k: sql_literal(v) for k, v in params.items()}
+    # Reports over the sheet embed the sheet's own statement as a subquery.
+    for slot, date_param in (("sheet", "as_of"), ("sheet_before", "before"), ("sheet_after", "after")):
+        if "${" + slot + "}" in text:
+            values[slot] = "(" + load_sql("rate_sheet", as_of=params[date_param]) + ")"
+    return Template(text).substitute(values)
