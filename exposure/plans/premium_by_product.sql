@@ -7,6 +7,7 @@ WITH header AS (
   JOIN lookup_codes ld ON ld.code_set = 'limit_definition' AND ld.code = pl.limit_definition_id
   JOIN (SELECT DISTINCT code, description FROM lookup_codes WHERE code_set = 'division') dv ON dv.code = p.division_id
   WHERE lower(rtrim(ld.description)) = 'policy limit' AND p.policy_id IN (SELECT policy_id FROM risk_locations)
+    AND dv.description IS NOT NULL
     AND ${as_of} BETWEEN CAST(p.effective_date AS DATE) AND CAST(p.expiration_date AS DATE)
 ), prem AS (
   SELECT lower(rtrim(policy_number)) AS pkey,

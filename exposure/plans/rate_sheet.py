@@ -125,30 +125,35 @@ def gated_policies(src: Sources) -> DataFrame:
 def located_spine(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Spine rows with the location-level blocks (attribute amounts) attached.
 
-    Starts from every policy, left-joins its locations and keeps rows whose
-    location is active (or absent), exactly like the spine; only then are
-    addresses, buildings and attribute maxima joined by location id.
+    Active locations are joined to their policy first, and only then to
+    addresses, buildings and attribute maxima by location id, so removed
+    sites never reach the wide joins.  Policies with no location at all
+    keep one row with empty site columns; a policy whose locations are all
+    removed has no row.
     """
-    locations = src.risk_locations.select(
-        "location_id", "policy_id", F.col("sequence").alias("location_number"), "removed_at"
+    locations = src.risk_locations.filter(is_active("removed_at", as_of)).select(
+        "location_id", "policy_id", F.col("sequence").alias("location_number")
     )
-    base = gated_policies(src).join(locations, "policy_id", "left").filter(is_active("removed_at", as_of))
-
     addresses = src.addresses.select(F.col("parent_id").alias("location_id"), *SITE_COLUMNS)
     buildings = src.buildings.select("location_id", *BUILDING_COLUMNS)
     maxima = attribute_maxima(src, rules)
     perils = maxima.select("location_id", *peril_columns(rules), "flood_number", "has_flood_value")
     located = (
-        base.filter(F.col("location_id").isNotNull())
+        gated_policies(src)
+        .join(locations, "policy_id")
         .join(addresses, "location_id", "left")
         .join(buildings, "location_id", "left")
         .join(perils, "location_id", "left")
     )
-    bare = base.filter(F.col("location_id").isNull())
+    # Policies without any location row stay on the spine with empty site columns.
+    bare = (
+        src.policies.select("policy_id", "policy_number", norm("policy_number").alias("policy_key"))
+        .join(src.risk_locations.select("policy_id"), "policy_id", "left_anti")
+    )
     spine = located.unionByName(bare, allowMissingColumns=True)
     flood = F.when(F.col("flood_gate") & F.col("has_flood_value"), F.col("flood_number"))
     return spine.withColumn("flood_limit", flood).drop(
-        "flood_number", "has_flood_value", "flood_gate", "removed_at", "policy_id"
+        "flood_number", "has_flood_value", "flood_gate", "policy_id"
     )
 
 
