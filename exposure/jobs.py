@@ -8,15 +8,20 @@ per job in the session's time zone, which is how finance runs the sheet.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from exposure.functions.columns import resolve_as_of
 from exposure.operators import coverage, locations, policies, premium, quality
 from exposure.plans import rate_sheet as sheet
-from exposure.plans import reports
+from exposure.plans import history, reports
 from exposure.rules import DEFAULT_RULES, Rules
+from exposure.session import work_folder
+from exposure.sources import ingest
 from exposure.sources.tables import read_sources
+from exposure.streaming import upsert
 
 AsOf = dt.date | str | None
 
@@ -25,6 +30,16 @@ def _open(spark: SparkSession, folder: str):
     return read_sources(spark, folder)
 
 
+def output_folder(spark: SparkSession, job: str, folder: str) -> str:
+    """Where a writing job keeps its output for the extracts in ``folder``.
+
+    Under the session's shared work folder, one sub-folder per job and input
+    folder, so reruns on the same inputs resume and replace their own output.
+    """
+    tag = hashlib.sha1(os.path.abspath(folder).encode("utf-8")).hexdigest()[:12]
+    return f"{work_folder(spark)}/{job}/{tag}"
+
+
 # --- the sheet --------------------------------------------------------------
 
 
@@ -311,3 +326,48 @@ def rate_sheet_month_diff(spark: SparkSession, folder: str, before: AsOf = None,
 def _months_before(month: dt.date, n: int) -> dt.date:
     index = month.year * 12 + (month.month - 1) - n
     return dt.date(index // 12, index % 12 + 1, 1)
+
+
+# --- written and resumable jobs ---------------------------------------------
+
+
+def rate_sheet_staged(spark: SparkSession, folder: str, as_of: AsOf = None, resume: bool = False) -> DataFrame:
+    """The sheet through a written stage-one table; ``resume`` reuses a committed stage one."""
+    staging = output_folder(spark, "rate_sheet_staged", folder)
+    return history.rate_sheet_staged(_open(spark, folder), resolve_as_of(spark, as_of), staging, resume=resume)
+
+
+def rate_sheet_monthly_backfill(
+    spark: SparkSession, folder: str, first_month: AsOf = None, last_month: AsOf = None
+) -> DataFrame:
+    """Sheets for every month start of a range, one partition per month, resumable.
+
+    The range defaults to the current month start and the two before it.
+    """
+    last = resolve_as_of(spark, last_month)
+    first = resolve_as_of(spark, first_month) if first_month is not None else _months_before(last, 2)
+    out = output_folder(spark, "rate_sheet_monthly_backfill", folder)
+    return history.rate_sheet_monthly_backfill(_open(spark, folder), first, last, out)
+
+
+def rate_sheet_history_merge(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Merge the sheet at ``as_of`` into the history table kept for ``folder``; returns the table."""
+    table = output_folder(spark, "rate_sheet_history", folder)
+    return history.rate_sheet_history_merge(_open(spark, folder), resolve_as_of(spark, as_of), table)
+
+
+def ingest_policy_admin_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the policy-administration extracts into typed tables; one report row per table."""
+    return ingest.ingest_policy_admin_sources(spark, folder, output_folder(spark, "ingest", folder))
+
+
+def ingest_premium_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the ledger partitioned by booking month, with normalized keys, and the register keys."""
+    return ingest.ingest_premium_ledger(spark, folder, output_folder(spark, "ingest", folder))
+
+
+def premium_totals_upsert(spark: SparkSession, folder: str, days_per_merge: int = 366) -> DataFrame:
+    """Merge the ledger's daily loads, in day order, into the premium totals table."""
+    ledger = _open(spark, folder).premium_ledger
+    root = output_folder(spark, "premium_totals", folder)
+    return upsert.merge_pending_loads(spark, ledger, root, days_per_merge)

@@ -25,6 +25,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from exposure.functions.columns import (
     WHOLE,
@@ -56,46 +65,56 @@ from exposure.operators.premium import policy_premium
 from exposure.rules import DEFAULT_RULES, Rules
 from exposure.sources.tables import Sources
 
-SHEET_COLUMNS = (
-    "policy_number",
-    "insured_name",
-    "effective_date",
-    "expiration_date",
-    "product",
-    "underwriter",
-    "location_number",
-    "location_id",
-    "street",
-    "city",
-    "state",
-    "postal_code",
-    "country_code",
-    "year_built",
-    "number_of_stories",
-    "occupancy_type",
-    "construction_type",
-    "construction_type_code",
-    "currency",
-    "policy_limit",
-    "part_of_limit",
-    "excess",
-    "policy_deductible",
-    "gross_policy_premium",
-    "net_policy_premium",
-    "contents",
-    "eq_limit",
-    "eq_deductible",
-    "ws_limit",
-    "ws_deductible",
-    "flood_limit",
-    "flood_deductible",
-    "include_terror",
-    "include_tria",
-    "personal_terror",
-)
 
 SORT_COLUMNS = ("policy_number", "location_number", "location_id")
 
+# Output types of the sheet, in column order.
+_TEXT, _DATE, _INT, _LONG = StringType(), DateType(), IntegerType(), LongType()
+_WHOLE, _MONEY, _PREMIUM = DecimalType(18, 0), DecimalType(19, 4), DecimalType(29, 4)
+SHEET_SCHEMA = StructType(
+    [
+        StructField(name, dtype)
+        for name, dtype in (
+            ("policy_number", _TEXT),
+            ("insured_name", _TEXT),
+            ("effective_date", _DATE),
+            ("expiration_date", _DATE),
+            ("product", _TEXT),
+            ("underwriter", _TEXT),
+            ("location_number", _INT),
+            ("location_id", _LONG),
+            ("street", _TEXT),
+            ("city", _TEXT),
+            ("state", _TEXT),
+            ("postal_code", _TEXT),
+            ("country_code", _TEXT),
+            ("year_built", _INT),
+            ("number_of_stories", _INT),
+            ("occupancy_type", _TEXT),
+            ("construction_type", _TEXT),
+            ("construction_type_code", _INT),
+            ("currency", _TEXT),
+            ("policy_limit", _WHOLE),
+            ("part_of_limit", DecimalType(19, 6)),
+            ("excess", _MONEY),
+            ("policy_deductible", _WHOLE),
+            ("gross_policy_premium", _PREMIUM),
+            ("net_policy_premium", _PREMIUM),
+            ("contents", _WHOLE),
+            ("eq_limit", _WHOLE),
+            ("eq_deductible", _WHOLE),
+            ("ws_limit", _WHOLE),
+            ("ws_deductible", _WHOLE),
+            ("flood_limit", _WHOLE),
+            ("flood_deductible", _WHOLE),
+            ("include_terror", _TEXT),
+            ("include_tria", _TEXT),
+            ("personal_terror", _TEXT),
+        )
+    ]
+)
+SHEET_COLUMNS = tuple(SHEET_SCHEMA.fieldNames())
+
 
 def gated_policies(src: Sources) -> DataFrame:
     """Policies with their number and whether their locations may carry a flood limit.

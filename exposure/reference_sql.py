@@ -13,7 +13,7 @@ import datetime as dt
 from importlib import resources
 from string import Template
 
-PACKAGES = ("exposure.operators", "exposure.plans")
+PACKAGES = ("exposure.operators", "exposure.plans", "exposure.sources", "exposure.streaming")
 
 
 def sql_literal(value) -> str:
@@ -45,4 +45,15 @@ def load_sql(name: str, **params) -> str:
     for slot, date_param in (("sheet", "as_of"), ("sheet_before", "before"), ("sheet_after", "after")):
         if "${" + slot + "}" in text:
             values[slot] = "(" + load_sql("rate_sheet", as_of=params[date_param]) + ")"
+    if "${sheet_months}" in text:
+        values["sheet_months"] = "\nUNION ALL\n".join(
+            f"SELECT {sql_literal(m)} AS as_of, * FROM (" + load_sql("rate_sheet", as_of=m) + ")"
+            for m in _month_starts(params["first_month"], params["last_month"])
+        )
     return Template(text).substitute(values)
+
+
+def _month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
+    start = first.year * 12 + first.month - 1 + (0 if first.day == 1 else 1)
+    end = last.year * 12 + last.month - 1
+    return [dt.date(i // 12, i % 12 + 1, 1) for i in range(start, end + 1)]
