@@ -20,6 +20,9 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # The plans are built from a few hundred DataFrame calls; recording the
+    # Python call site of each one costs several JVM round trips per call.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
