@@ -3,6 +3,10 @@
 All policy-level blocks are keyed by ``policy_key`` (the policy number
 lower-cased, trailing spaces removed), because the sheet joins them to
 locations by number: policies that share a number pool their values.
+
+The limit, header, share, flag and flood-gate blocks all start from one
+plan, ``limit_rows``; Spark reuses its scans and shuffles across the blocks
+of one sheet instead of reading the limit tables once per block.
 """
 
 from __future__ import annotations
@@ -34,47 +38,65 @@ def policy_parts(src: Sources) -> DataFrame:
     return src.coverage_parts.select("coverage_part_id", "policy_id").join(policies, "policy_id")
 
 
+def limit_rows(src: Sources) -> DataFrame:
+    """Every limit on a coverage part of an existing policy, with its kind (null when undefined)."""
+    return src.policy_limits.join(limit_definitions(src), "limit_definition_id", "left").join(
+        policy_parts(src), "coverage_part_id"
+    )
+
+
 def limit_facts(src: Sources) -> DataFrame:
     """Every policy limit resolved to its policy, coverage part and defined kind of limit."""
-    return (
-        src.policy_limits.join(limit_definitions(src), "limit_definition_id")
-        .join(policy_parts(src), "coverage_part_id")
-        .select(
-            "policy_limit_id",
-            "policy_id",
-            "policy_key",
-            "coverage_part_id",
-            "limit_kind",
-            "amount",
-            "full_quota_amount",
-            "description",
-            "is_not_covered",
-        )
+    return limit_rows(src).filter(F.col("limit_kind").isNotNull()).select(
+        "policy_limit_id",
+        "policy_id",
+        "policy_key",
+        "coverage_part_id",
+        "limit_kind",
+        "amount",
+        "full_quota_amount",
+        "description",
+        "is_not_covered",
     )
 
 
-def part_limit_flags(src: Sources) -> DataFrame:
-    """Per coverage part with a limit: whether any of its limits has a defined kind."""
-    defined = limit_definitions(src).select("limit_definition_id", F.lit(True).alias("defined"))
+def part_limit_flags(limits: DataFrame) -> DataFrame:
+    """Per coverage part with a limit: whether any of its limits has a defined kind.
+
+    ``limits`` carries ``coverage_part_id`` and ``limit_kind`` (null when the
+    kind is undefined).
+    """
     return (
-        src.policy_limits.select("coverage_part_id", "limit_definition_id")
-        .join(defined, "limit_definition_id", "left")
-        .groupBy("coverage_part_id")
-        .agg(F.max(F.coalesce("defined", F.lit(False))).alias("has_defined_limit"))
+        limits.groupBy("coverage_part_id")
+        .agg(F.max(F.col("limit_kind").isNotNull()).alias("has_defined_limit"))
         .withColumn("has_limit", F.lit(True))
     )
 
 
+def raw_limit_kinds(src: Sources) -> DataFrame:
+    """Every limit row with its kind, whether or not its part or policy exists."""
+    return src.policy_limits.select("coverage_part_id", "limit_definition_id").join(
+        limit_definitions(src), "limit_definition_id", "left"
+    )
+
+
 def policies_with_defined_limit(src: Sources) -> DataFrame:
     """Ids of policies with at least one limit of a defined kind on any coverage part."""
-    defined = limit_definitions(src).select("limit_definition_id")
-    parts = src.policy_limits.join(defined, "limit_definition_id", "left_semi").select("coverage_part_id")
-    return src.coverage_parts.join(parts, "coverage_part_id", "left_semi").select("policy_id").distinct()
+    return limit_rows(src).filter(F.col("limit_kind").isNotNull()).select("policy_id").distinct()
+
+
+def located_policy_ids(src: Sources) -> DataFrame:
+    """Ids of policies holding at least one location row, removed or not."""
+    return src.risk_locations.select("policy_id").distinct()
 
 
 def deductible_facts(src: Sources) -> DataFrame:
-    """Each deductible with its policy key and whether its own part carries a (defined) limit."""
-    flags = part_limit_flags(src)
+    """Each deductible with its policy key and whether its own part carries a (defined) limit.
+
+    Only the limits of the deductible's own part count; a part is flagged
+    once, from the limit rows aggregated per part.
+    """
+    flags = part_limit_flags(limit_rows(src))
     return (
         src.deductibles.join(policy_parts(src), "coverage_part_id")
         .join(flags, "coverage_part_id", "left")
@@ -116,23 +138,17 @@ def policy_deductibles(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def policies_with_locations(src: Sources) -> DataFrame:
-    """Policies holding at least one location row, removed or not."""
-    return src.policies.join(src.risk_locations.select("policy_id"), "policy_id", "left_semi")
-
-
 def terrorism_flags(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every distinct TRIA and terrorism answer per policy number ('Y' unless marked not covered)."""
-    located = policies_with_locations(src).select("policy_id")
     kind = (
         F.when(label_in("limit_kind", [rules.tria_kind]), F.lit("tria"))
         .when(label_in("limit_kind", [rules.terrorism_kind]), F.lit("terror"))
     )
     flag = F.when(F.col("is_not_covered") == F.lit(True), F.lit("N")).otherwise(F.lit("Y"))
     return (
-        limit_facts(src)
+        limit_rows(src)
         .filter(label_in("limit_kind", [rules.tria_kind, rules.terrorism_kind]))
-        .join(located, "policy_id", "left_semi")
+        .join(located_policy_ids(src), "policy_id", "left_semi")
         .select("policy_key", kind.alias("kind"), flag.alias("flag"))
         .distinct()
     )
@@ -195,14 +211,15 @@ def policy_header(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     reduced to one choice per policy before the join, so the grouping sees
     at most one name row per contributing policy.
     """
-    located = policies_with_locations(src)
-    kinds = limit_definitions(src).filter(label_in("limit_kind", [rules.policy_limit_kind]))
-    limits = src.policy_limits.join(kinds, "limit_definition_id").select("coverage_part_id", "amount")
-    parts = src.coverage_parts.select("coverage_part_id", "policy_id")
-    policy_limits = parts.join(limits, "coverage_part_id").select("policy_id", "amount")
+    policy_limits = (
+        limit_rows(src)
+        .filter(label_in("limit_kind", [rules.policy_limit_kind]))
+        .join(located_policy_ids(src), "policy_id", "left_semi")
+        .select("policy_id", "amount")
+    )
     policies = product_and_underwriter(
         src,
-        located.select(
+        src.policies.select(
             "policy_id",
             policy_key().alias("policy_key"),
             F.col("attachment_point").alias("excess"),
@@ -223,10 +240,13 @@ def policy_header(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def share_percent(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Distinct shares of the 'Policy Limit' layers per policy number, as a percent of the full quota."""
-    limits = src.policy_limits.filter(label_in("description", [rules.share_limit_description]))
+    """Distinct shares of the 'Policy Limit' layers per policy number, as a percent of the full quota.
+
+    The limit row's own description selects the layer; its kind does not matter.
+    """
     return (
-        limits.join(policy_parts(src), "coverage_part_id")
+        limit_rows(src)
+        .filter(label_in("description", [rules.share_limit_description]))
         .select("policy_key", guarded_percent("amount", "full_quota_amount").alias("share_percent"))
         .distinct()
     )
@@ -234,7 +254,7 @@ def share_percent(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def deductibles_without_limits(src: Sources) -> DataFrame:
     """Deductibles ignored by the sheet because their part has no limit, or only undefined ones."""
-    flags = part_limit_flags(src)
+    flags = part_limit_flags(raw_limit_kinds(src))
     reason = (
         F.when(F.col("has_limit").isNull(), F.lit("no_limit"))
         .when(~F.col("has_defined_limit"), F.lit("undefined_limit_only"))

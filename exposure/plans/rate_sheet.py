@@ -46,6 +46,7 @@ from exposure.functions.columns import (
     street_line,
 )
 from exposure.operators.coverage import (
+    located_policy_ids,
     policies_with_defined_limit,
     policy_deductibles,
     policy_header,
@@ -167,7 +168,7 @@ def located_spine(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES) ->
     # Policies without any location row stay on the spine with empty site columns.
     bare = (
         src.policies.select("policy_id", "policy_number", norm("policy_number").alias("policy_key"))
-        .join(src.risk_locations.select("policy_id"), "policy_id", "left_anti")
+        .join(located_policy_ids(src), "policy_id", "left_anti")
     )
     spine = located.unionByName(bare, allowMissingColumns=True)
     flood = F.when(F.col("flood_gate") & F.col("has_flood_value"), F.col("flood_number"))
