@@ -253,6 +253,16 @@ def text_numeric_max_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return locations.attribute_text_conflicts(_open(spark, folder))
 
 
+def deductible_label_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Deductible labels the sheet does not recognise."""
+    return quality.deductible_label_audit(_open(spark, folder))
+
+
+def policies_without_active_sites(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """In-force rated policies that vanish from the sheet because every site is removed."""
+    return policies.policies_without_active_sites(_open(spark, folder), resolve_as_of(spark, as_of))
+
+
 def duplicate_buildings(spark: SparkSession, folder: str) -> DataFrame:
     """Locations with several building rows, exact copies told from differing rows."""
     return quality.duplicate_buildings(_open(spark, folder))

@@ -182,3 +182,28 @@ __all__ = [
     "shared_policy_numbers",
     "term_contains",
 ]
+
+
+def policies_without_active_sites(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """In-force rated policies whose every location is removed by ``as_of``.
+
+    Such a policy has location rows but none on it at the cutoff, so it has
+    no row on the sheet at all (a policy with no location row at all still
+    shows one row without a site).  Locations are counted per policy before
+    the join.
+    """
+    divisions = src.lookup(DIVISION_SET, "description").select(
+        F.col("code").alias("division_id"), F.col("description").alias("product")
+    )
+    sites = src.risk_locations.groupBy("policy_id").agg(
+        F.count(F.lit(1)).alias("locations"),
+        F.count(F.when(is_active("removed_at", as_of), F.lit(1))).alias("active"),
+        F.max("removed_at").alias("last_removed_at"),
+    )
+    return (
+        src.policies.filter(term_contains(as_of))
+        .join(divisions, "division_id", "left")
+        .filter(is_rated("product", rules))
+        .join(sites.filter(F.col("active") == 0), "policy_id")
+        .select("policy_id", "policy_number", "product", "locations", "last_removed_at")
+    )

@@ -181,3 +181,25 @@ def duplicate_buildings(src: Sources) -> DataFrame:
         .agg(F.sum("n").cast(LongType()).alias("building_rows"), F.count(F.lit(1)).alias("distinct_buildings"))
         .filter(F.col("building_rows") > 1)
     )
+
+
+def deductible_label_audit(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Deductible labels the sheet does not recognise, with their rows, parts and total amount.
+
+    A label outside the policy, flood, earthquake and windstorm labels never
+    reaches the sheet; a renamed label shows up here before its amounts
+    silently drop out.  Labels are compared lower-cased without trailing
+    spaces; null labels form their own row.
+    """
+    known = [
+        *rules.policy_deductible_labels,
+        *rules.flood_deductible_labels,
+        *rules.eq_deductible_labels,
+        *rules.ws_deductible_labels,
+    ]
+    unknown = src.deductibles.filter(F.col("description").isNull() | ~label_in("description", known))
+    return unknown.groupBy(F.lower(F.rtrim("description")).alias("label")).agg(
+        F.count(F.lit(1)).alias("deductibles"),
+        F.countDistinct("coverage_part_id").alias("coverage_parts"),
+        F.sum("amount").cast("decimal(29,4)").alias("total_amount"),
+    )

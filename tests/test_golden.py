@@ -264,3 +264,28 @@ def test_shared_number_pools_premium_and_headers(spark):
 
 def test_empty_inputs(spark):
     assert sheet(spark, {"lookup_codes": list(LOOKUPS)}) == []
+
+
+def test_policy_with_every_site_removed_is_reported(spark):
+    from exposure.operators.policies import policies_without_active_sites
+
+    tables = base_tables()
+    tables["risk_locations"] = [(11, 1, 1, d("2016-02-01")), (12, 1, 2, d("2016-03-01 00:00"))]
+    assert sheet(spark, tables) == []
+    rows = policies_without_active_sites(sources_from_rows(spark, tables), AS_OF).collect()
+    assert [(r.policy_id, r.locations, r.last_removed_at) for r in rows] == [(1, 2, d("2016-03-01 00:00"))]
+
+
+def test_unknown_deductible_labels_are_reported(spark):
+    from exposure.operators.quality import deductible_label_audit
+
+    tables = base_tables()
+    tables["deductibles"] = tables["deductibles"] + [
+        (2004, 100, "Flood Deductible", money(10)),
+        (2005, 100, "flood deductible ", money(5)),
+        (2006, 100, None, money(1)),
+        (2007, 100, "FLOOD ", money(3)),
+    ]
+    rows = {r.label: (r.deductibles, r.coverage_parts, r.total_amount)
+            for r in deductible_label_audit(sources_from_rows(spark, tables)).collect()}
+    assert rows == {"flood deductible": (2, 1, Decimal("15.0000")), None: (1, 1, Decimal("1.0000"))}
