@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Mapping
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -20,17 +21,31 @@ MONEY_SUM = "decimal(29,4)"
 SHARE = "decimal(19,6)"
 TOTAL = "decimal(28,0)"
 
-# An amount written as text: optional sign, digits, optional fraction.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# An amount written as text: optional sign, digits, optional fraction (whole text).
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Expressions over named columns are written as one SQL expression each, so
+# building a plan of a few hundred of them stays cheap on the driver.
+
+
+def _name(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def norm(c: Column | str) -> Column:
     """Text as the source system compares it: lower case, trailing spaces dropped."""
-    return F.lower(F.rtrim(_col(c)))
+    if isinstance(c, str):
+        return F.expr(f"lower(rtrim({_name(c)}))")
+    return F.lower(F.rtrim(c))
 
 
 def policy_key(c: Column | str = "policy_number") -> Column:
@@ -41,11 +56,13 @@ def policy_key(c: Column | str = "policy_number") -> Column:
 def label_in(c: Column | str, labels: Iterable[str]) -> Column:
     """True when a label equals one of ``labels``, ignoring case and trailing spaces."""
     wanted = sorted({label.lower().rstrip(" ") for label in labels})
+    if isinstance(c, str):
+        return F.expr(f"lower(rtrim({_name(c)})) IN ({', '.join(_text(w) for w in wanted)})")
     return norm(c).isin(wanted)
 
 
 def label_is(c: Column | str, label: str) -> Column:
-    return norm(c) == F.lit(label.lower().rstrip(" "))
+    return label_in(c, [label])
 
 
 def whole_amount(c: Column | str) -> Column:
@@ -76,16 +93,25 @@ def blank_if_null(c: Column | str) -> Column:
 
 def street_line(street: Column | str = "street", suite: Column | str = "suite") -> Column:
     """Street, one space, then the suite; a null street gives null, a null suite a trailing space."""
+    if isinstance(street, str) and isinstance(suite, str):
+        return F.expr(f"concat({_name(street)}, ' ', coalesce({_name(suite)}, ''))")
     return F.concat(_col(street), F.lit(" "), blank_if_null(suite))
 
 
 def underwriter_name(first: Column | str = "first_name", last: Column | str = "last_name") -> Column:
     """First and last name joined by one space; a missing part is empty text."""
+    if isinstance(first, str) and isinstance(last, str):
+        return F.expr(f"concat(coalesce({_name(first)}, ''), ' ', coalesce({_name(last)}, ''))")
     return F.concat(blank_if_null(first), F.lit(" "), blank_if_null(last))
 
 
 def decode_class(code: Column | str, custom: Column | str, labels: Mapping[int, str]) -> Column:
     """Map a class code to its label; the custom code takes the row's own text."""
+    if isinstance(code, str) and isinstance(custom, str):
+        branches = " ".join(f"WHEN {int(value)} THEN {_text(label)}" for value, label in sorted(labels.items()))
+        return F.expr(
+            f"CASE {_name(code)} WHEN {CUSTOM_CLASS_CODE} THEN {_name(custom)} {branches} END"
+        )
     code = _col(code)
     expr = F.when(code == F.lit(CUSTOM_CLASS_CODE), _col(custom))
     for value, label in sorted(labels.items()):
@@ -99,7 +125,10 @@ def clip_text(c: Column | str, width: int) -> Column:
 
 def personal_terror_flag(number: Column | str, prefixes: Iterable[str]) -> Column:
     """'Y' when the raw number's first four characters are a personal-lines prefix."""
-    head = F.upper(F.substring(_col(number), 1, 4))
+    wanted = ", ".join(_text(p.upper()) for p in prefixes)
+    if isinstance(number, str):
+        return F.expr(f"CASE WHEN upper(substring({_name(number)}, 1, 4)) IN ({wanted}) THEN 'Y' ELSE 'N' END")
+    head = F.upper(F.substring(number, 1, 4))
     return F.when(head.isin([p.upper() for p in prefixes]), F.lit("Y")).otherwise(F.lit("N"))
 
 
@@ -133,7 +162,8 @@ def date_lit(as_of: dt.date) -> Column:
 
 def current_month_start(spark: SparkSession) -> dt.date:
     """First day of the current month in the session's time zone, resolved once."""
-    return spark.sql("SELECT trunc(current_date(), 'MM') AS d").first()["d"]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    return dt.datetime.now(ZoneInfo(zone)).date().replace(day=1)
 
 
 def resolve_as_of(spark: SparkSession, as_of: dt.date | str | None) -> dt.date:

@@ -1,22 +1,23 @@
 """Reading the source tables.
 
-``read_sources`` opens the twelve extracts of one folder (or catalog names)
-with their declared schemas and returns a :class:`Sources` bundle of lazy
-DataFrames.  Nothing is read until a report runs, and Catalyst prunes columns
-and pushes filters into each Parquet scan.
+``read_sources`` points a :class:`Sources` bundle at a folder of extracts
+(``<folder>/<table>.parquet``).  Each table is opened with its declared
+schema the first time an operator asks for it, so a job touching three
+tables opens three.  Nothing is read until a report runs, and Catalyst
+prunes columns and pushes filters into each Parquet scan.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposure.sources.schemas import ALL_TABLES, SCHEMAS
 
 # Lookup code lists are small fixed reference data.  They are broadcast only
-# after their row count has been checked against this bound.
+# when their stored size (or, without a file, their row count) is checked
+# against these bounds.
+LOOKUP_BROADCAST_MAX_BYTES = 4 * 1024 * 1024
 LOOKUP_BROADCAST_MAX_ROWS = 100_000
 
 
@@ -29,33 +30,49 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-@dataclass
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, from the file system's metadata."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 class Sources:
-    """The twelve input tables of the rate sheet, as lazy DataFrames."""
-
-    spark: SparkSession
-    policies: DataFrame
-    risk_locations: DataFrame
-    addresses: DataFrame
-    buildings: DataFrame
-    location_properties: DataFrame
-    coverage_parts: DataFrame
-    policy_limits: DataFrame
-    deductibles: DataFrame
-    insured_names: DataFrame
-    premium_ledger: DataFrame
-    policy_register: DataFrame
-    lookup_codes: DataFrame
-    _lookup_small: bool | None = field(default=None, repr=False)
+    """The twelve input tables of the rate sheet, as lazy DataFrames.
+
+    Tables come either from ``folder`` (opened on first use) or from
+    ``frames`` given directly; attribute access by table name returns the
+    DataFrame (``src.policies``).
+    """
+
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame] | None = None, folder: str | None = None):
+        self.spark = spark
+        self._frames = dict(frames or {})
+        self._folder = folder
+        self._lookup_small: bool | None = None
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._frames:
+            if self._folder is None or name not in SCHEMAS:
+                raise KeyError(f"no source table {name!r}")
+            self._frames[name] = read_table(self.spark, self._folder, name)
+        return self._frames[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in ALL_TABLES:
+            return self.table(name)
+        raise AttributeError(name)
 
     def lookup_is_small(self) -> bool:
-        """Whether the lookup table is within the broadcast bound (counted once)."""
+        """Whether the lookup table is within the broadcast bound (checked once)."""
         if self._lookup_small is None:
-            n = self.lookup_codes.limit(LOOKUP_BROADCAST_MAX_ROWS + 1).count()
-            self._lookup_small = n <= LOOKUP_BROADCAST_MAX_ROWS
+            if self._folder is not None and "lookup_codes" not in self._frames:
+                size = stored_bytes(self.spark, table_path(self._folder, "lookup_codes"))
+                self._lookup_small = size <= LOOKUP_BROADCAST_MAX_BYTES
+            else:
+                n = self.table("lookup_codes").limit(LOOKUP_BROADCAST_MAX_ROWS + 1).count()
+                self._lookup_small = n <= LOOKUP_BROADCAST_MAX_ROWS
         return self._lookup_small
 
     def lookup(self, code_set: str, *columns: str) -> DataFrame:
@@ -74,14 +91,14 @@ class Sources:
 
     def with_tables(self, **replacements: DataFrame) -> Sources:
         """A copy with some tables replaced (used for what-if runs and tests)."""
-        values = {name: getattr(self, name) for name in ALL_TABLES}
-        values.update(replacements)
-        return Sources(spark=self.spark, **values)
+        frames = dict(self._frames)
+        frames.update(replacements)
+        return Sources(self.spark, frames, self._folder)
 
 
 def read_sources(spark: SparkSession, folder: str) -> Sources:
-    """Open every source table under ``folder`` (``<folder>/<table>.parquet``)."""
-    return Sources(spark=spark, **{name: read_table(spark, folder, name) for name in ALL_TABLES})
+    """Open the source tables under ``folder`` (``<folder>/<table>.parquet``) as they are used."""
+    return Sources(spark, folder=folder)
 
 
 def sources_from_tables(spark: SparkSession, names: dict[str, str]) -> Sources:
@@ -90,4 +107,4 @@ def sources_from_tables(spark: SparkSession, names: dict[str, str]) -> Sources:
     for name in ALL_TABLES:
         df = spark.table(names[name])
         frames[name] = df.select([F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
-    return Sources(spark=spark, **frames)
+    return Sources(spark, frames)

@@ -23,4 +23,4 @@ def sources_from_rows(spark, tables: dict[str, list[tuple]]) -> Sources:
     for name in ALL_TABLES:
         rows = tables.get(name, [])
         frames[name] = spark.createDataFrame(rows, SCHEMAS[name])
-    return Sources(spark=spark, **frames)
+    return Sources(spark, frames)
