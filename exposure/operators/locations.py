@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exposure.functions.columns import (
-    WHOLE,
     clip_text,
     cutoff,
     decode_class,
@@ -270,21 +269,3 @@ def attribute_text_conflicts(src: Sources, rules: Rules = DEFAULT_RULES) -> Data
         )
     )
     return grouped.filter(~F.col("text_max").eqNullSafe(F.col("numeric_max")))
-
-
-__all__ = [
-    "WHOLE",
-    "active_locations",
-    "attribute_maxima",
-    "attribute_text_conflicts",
-    "building_classes",
-    "flood_gate_policies",
-    "flood_limit_total",
-    "location_attribute_values",
-    "location_flood_limits",
-    "location_peril_attributes",
-    "location_spine",
-    "location_street_lines",
-    "populated_attribute_values",
-    "spine_rows",
-]

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exposure.functions.columns import (
-    cutoff,
     date_lit,
     label_in,
     month_start,
@@ -170,20 +169,6 @@ def location_removals_by_month(src: Sources) -> DataFrame:
     )
 
 
-__all__ = [
-    "cutoff",
-    "in_force_policies",
-    "in_force_policy_checks",
-    "location_removals_by_month",
-    "personal_terror_flags",
-    "policy_directory",
-    "policy_location_counts",
-    "register_coverage",
-    "shared_policy_numbers",
-    "term_contains",
-]
-
-
 def policies_without_active_sites(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """In-force rated policies whose every location is removed by ``as_of``.
 

@@ -14,12 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from exposure.functions.columns import MONEY_SUM, TOTAL, norm, policy_key
+from exposure.functions.columns import MONEY_SUM, TOTAL, policy_key
 from exposure.operators.coverage import policy_header
 from exposure.operators.locations import active_locations, location_spine
-from exposure.operators.policies import is_rated, term_contains
+from exposure.operators.policies import term_contains
 from exposure.operators.premium import policy_premium
-from exposure.plans.rate_sheet import SHEET_COLUMNS, in_force_and_rated, rate_sheet
+from exposure.plans.rate_sheet import SHEET_COLUMNS, rate_sheet
 from exposure.rules import DEFAULT_RULES, DIVISION_SET, Rules
 from exposure.sources.tables import Sources
 
@@ -269,20 +269,3 @@ def product_mix_by_month(
     return per_policy_month.groupBy("as_of", "product").agg(
         F.count(F.lit(1)).alias("policies"), F.sum("n").cast("bigint").alias("locations")
     )
-
-
-__all__ = [
-    "approx_distinct_locations_by_state",
-    "contents_value_quantiles",
-    "exposure_by_construction_occupancy",
-    "in_force_and_rated",
-    "is_rated",
-    "location_row_multiplicity",
-    "norm",
-    "peril_accumulation_by_state",
-    "premium_by_product",
-    "product_mix_by_month",
-    "rate_sheet_month_diff",
-    "top_policies_by_contents",
-    "underwriter_book",
-]
