@@ -112,13 +112,24 @@ def merge_loads(
     days: list[dt.date],
     rules: Rules = DEFAULT_RULES,
 ) -> dict:
-    """Merge the loads of the given days (all after the committed day) as one commit."""
+    """Merge every load after the committed day up to the last of ``days``, as one commit.
+
+    Days at or before the committed high-water day are skipped, and no load
+    day between the committed day and the last requested one is left out.
+    """
     commit = last_commit(spark, root)
     done_through = dt.date.fromisoformat(commit["through_day"]) if commit else None
     pending = sorted(d for d in days if done_through is None or d > done_through)
     if not pending:
         return commit
-    batch = ledger.filter(load_day().isin(pending))
+    # The batch is a loaded_at range starting the day after the committed
+    # one; the range reaches the Parquet scan.
+    end = F.lit(dt.datetime.combine(pending[-1] + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    in_batch = F.col("loaded_at") < end
+    if done_through is not None:
+        start = dt.datetime.combine(done_through + dt.timedelta(days=1), dt.time())
+        in_batch = in_batch & (F.col("loaded_at") >= F.lit(start).cast("timestamp_ntz"))
+    batch = ledger.filter(in_batch)
     seq = (commit["snapshot"] + 1) if commit else 0
     upsert(read_totals(spark, root), load_totals(batch, rules)).write.mode("overwrite").parquet(
         _snapshot(root, seq)
