@@ -19,7 +19,7 @@ from exposure.plans import rate_sheet as sheet
 from exposure.plans import history, reports
 from exposure.rules import DEFAULT_RULES, Rules
 from exposure.session import work_folder
-from exposure.sources import ingest
+from exposure.sources import ingest, sinks
 from exposure.sources.tables import read_sources
 from exposure.streaming import upsert
 
@@ -48,6 +48,12 @@ def rate_sheet(spark: SparkSession, folder: str, as_of: AsOf = None, rules: Rule
     return sheet.rate_sheet(_open(spark, folder), resolve_as_of(spark, as_of), rules)
 
 
+def write_rate_sheet(spark: SparkSession, folder: str, target: str, as_of: AsOf = None) -> str:
+    """Compute the sheet and write it as the ``as_of`` partition of ``target`` (folder or table)."""
+    date = resolve_as_of(spark, as_of)
+    return sinks.deliver_sheet(sheet.rate_sheet(_open(spark, folder), date), date, target)
+
+
 def in_force_location_premium(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """Insured locations at the valuation date with term and gross and net premium."""
     return sheet.in_force_location_premium(_open(spark, folder), resolve_as_of(spark, as_of))

@@ -155,3 +155,19 @@ def test_ledger_ingest_round_trip(spark, data_root, tmp_path):
     assert again.count() == ledger.count()
     months = spark.read.parquet(f"{out}/premium_ledger").select("booking_month").distinct()
     assert months.filter(F.col("booking_month").isNull()).count() == 0
+
+
+def test_delivered_sheet_replaces_only_its_date(spark, data_root, tmp_path):
+    from exposure import jobs
+
+    folder = f"{data_root}/sf0.001"
+    target = str(tmp_path / "sheets")
+    where = jobs.write_rate_sheet(spark, folder, target, "2026-01-01")
+    jobs.write_rate_sheet(spark, folder, target, "2025-12-01")
+    again = jobs.write_rate_sheet(spark, folder, target, "2026-01-01")
+    assert where == again
+    written = spark.read.parquet(where)
+    direct = jobs.rate_sheet(spark, folder, "2026-01-01")
+    assert written.collect() == direct.collect()
+    months = {r[0] for r in spark.read.parquet(target).select("as_of").distinct().collect()}
+    assert months == {dt.date(2026, 1, 1), dt.date(2025, 12, 1)}
