@@ -21,7 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from exposure.plans.rate_sheet import SHEET_COLUMNS, SHEET_SCHEMA, finish_sheet, rate_sheet, sheet_rows
+from exposure.plans.rate_sheet import (
+    SHEET_COLUMNS,
+    SHEET_SCHEMA,
+    finish_sheet,
+    rate_sheet,
+    sheet_blocks,
+    sheet_rows,
+)
 from exposure.rules import DEFAULT_RULES, Rules
 from exposure.sources import storage
 from exposure.sources.tables import Sources
@@ -95,12 +102,16 @@ def rate_sheet_monthly_backfill(
     """
     spark = src.spark
     months = month_starts(first_month, last_month)
+    blocks = None
     for month in months:
         folder = _month_folder(out, month)
         marker = f"{out.rstrip('/')}/_completed/{month.isoformat()}"
         if storage.exists(spark, marker) and storage.completed(spark, folder):
             continue
-        rate_sheet(src, month, rules, ordered=False).write.mode("overwrite").parquet(folder)
+        if blocks is None:
+            # The date-independent blocks are computed once per run and stored.
+            blocks = sheet_blocks(src, rules).written(spark, f"{out.rstrip('/')}/_blocks")
+        rate_sheet(src, month, rules, ordered=False, blocks=blocks).write.mode("overwrite").parquet(folder)
         storage.write_text(spark, marker, month.isoformat())
     return _read_months(spark, out, months)
 

@@ -22,6 +22,7 @@ policies never reach the wide join.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -142,7 +143,54 @@ def gated_policies(src: Sources) -> DataFrame:
     )
 
 
-def located_spine(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+@dataclass(frozen=True)
+class SheetBlocks:
+    """The blocks of the sheet that do not depend on the valuation date.
+
+    Computing them once and reusing them across valuation dates (a monthly
+    backfill, a month-to-month comparison) saves re-aggregating the limit,
+    deductible and attribute tables for every date; ``written`` stores them
+    in a shared folder so each later date starts from the stored tables.
+    """
+
+    policies: DataFrame  # policy_id, policy_number, policy_key, flood_gate
+    perils: DataFrame  # location_id, contents, eq_limit, ws_limit, flood_number, has_flood_value
+    header: DataFrame
+    share: DataFrame
+    tria: DataFrame
+    terror: DataFrame
+    deductibles: DataFrame
+
+    def written(self, spark, folder: str) -> SheetBlocks:
+        """Write every block under ``folder`` (replacing earlier copies) and read them back."""
+        stored = {}
+        for name in self.__dataclass_fields__:
+            path = f"{folder.rstrip('/')}/{name}"
+            getattr(self, name).write.mode("overwrite").parquet(path)
+            stored[name] = spark.read.parquet(path)
+        return SheetBlocks(**stored)
+
+
+def sheet_blocks(src: Sources, rules: Rules = DEFAULT_RULES) -> SheetBlocks:
+    """The date-independent blocks, as lazy DataFrames."""
+    maxima = attribute_maxima(src, rules)
+    flags = terrorism_flags(src, rules)
+    return SheetBlocks(
+        policies=gated_policies(src),
+        perils=maxima.select("location_id", *peril_columns(rules), "flood_number", "has_flood_value"),
+        header=policy_header(src, rules),
+        share=share_percent(src, rules),
+        tria=flags.filter(F.col("kind") == "tria").select("policy_key", F.col("flag").alias("include_tria")),
+        terror=flags.filter(F.col("kind") == "terror").select(
+            "policy_key", F.col("flag").alias("include_terror")
+        ),
+        deductibles=policy_deductibles(src, rules),
+    )
+
+
+def located_spine(
+    src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES, blocks: SheetBlocks | None = None
+) -> DataFrame:
     """Spine rows with the location-level blocks (attribute amounts) attached.
 
     Active locations are joined to their policy first, and only then to
@@ -151,19 +199,17 @@ def located_spine(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES) ->
     keep one row with empty site columns; a policy whose locations are all
     removed has no row.
     """
+    blocks = blocks or sheet_blocks(src, rules)
     locations = src.risk_locations.filter(is_active("removed_at", as_of)).select(
         "location_id", "policy_id", F.col("sequence").alias("location_number")
     )
     addresses = src.addresses.select(F.col("parent_id").alias("location_id"), *SITE_COLUMNS)
     buildings = src.buildings.select("location_id", *BUILDING_COLUMNS)
-    maxima = attribute_maxima(src, rules)
-    perils = maxima.select("location_id", *peril_columns(rules), "flood_number", "has_flood_value")
     located = (
-        gated_policies(src)
-        .join(locations, "policy_id")
+        blocks.policies.join(locations, "policy_id")
         .join(addresses, "location_id", "left")
         .join(buildings, "location_id", "left")
-        .join(perils, "location_id", "left")
+        .join(blocks.perils, "location_id", "left")
     )
     # Policies without any location row stay on the spine with empty site columns.
     bare = (
@@ -177,31 +223,29 @@ def located_spine(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES) ->
     )
 
 
-def sheet_rows(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def sheet_rows(
+    src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES, blocks: SheetBlocks | None = None
+) -> DataFrame:
     """Stage one: every spine row joined to all of its policy-level blocks, unfiltered.
 
     The header is required (inner join); shares, flags, premium and
     deductibles are optional.  Header, share and flag blocks may hold several
     rows per key, and each combination is a row, as on the sheet.
     """
-    spine = located_spine(src, as_of, rules)
-    flags = terrorism_flags(src, rules)
-    tria = flags.filter(F.col("kind") == "tria").select("policy_key", F.col("flag").alias("include_tria"))
-    terror = flags.filter(F.col("kind") == "terror").select(
-        "policy_key", F.col("flag").alias("include_terror")
-    )
+    blocks = blocks or sheet_blocks(src, rules)
+    spine = located_spine(src, as_of, rules, blocks)
     premium = policy_premium(src, as_of, rules).select(
         "policy_key",
         F.col("gross_premium").alias("gross_policy_premium"),
         F.col("net_premium").alias("net_policy_premium"),
     )
     return (
-        spine.join(policy_header(src, rules), "policy_key")
-        .join(share_percent(src, rules), "policy_key", "left")
-        .join(tria, "policy_key", "left")
-        .join(terror, "policy_key", "left")
+        spine.join(blocks.header, "policy_key")
+        .join(blocks.share, "policy_key", "left")
+        .join(blocks.tria, "policy_key", "left")
+        .join(blocks.terror, "policy_key", "left")
         .join(premium, "policy_key", "left")
-        .join(policy_deductibles(src, rules), "policy_key", "left")
+        .join(blocks.deductibles, "policy_key", "left")
     )
 
 
@@ -267,9 +311,15 @@ def finish_sheet(rows: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_RULES,
     return order_sheet(sheet) if ordered else sheet
 
 
-def rate_sheet(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES, ordered: bool = True) -> DataFrame:
-    """The finance rate sheet at ``as_of`` (one lazy plan)."""
-    return finish_sheet(sheet_rows(src, as_of, rules), as_of, rules, ordered)
+def rate_sheet(
+    src: Sources,
+    as_of: dt.date,
+    rules: Rules = DEFAULT_RULES,
+    ordered: bool = True,
+    blocks: SheetBlocks | None = None,
+) -> DataFrame:
+    """The finance rate sheet at ``as_of`` (one lazy plan, or reusing stored ``blocks``)."""
+    return finish_sheet(sheet_rows(src, as_of, rules, blocks), as_of, rules, ordered)
 
 
 def in_force_location_premium(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
