@@ -9,7 +9,10 @@ Each micro-batch emits the groups it changed (update mode) with their full
 running totals.  ``foreachBatch`` writes them to ``changes/batch_id=<n>``,
 overwriting that folder, so a micro-batch replayed after a failure writes
 the same files again and nothing is counted twice.  The current totals are
-the latest change row of every group.
+the latest change row of every group.  ``compact_totals`` folds the changes
+up to a batch into one table (``compacted/through=<n>``), so readers scan the
+compacted table plus the few changes after it instead of every batch ever
+written.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from exposure.functions.columns import label_in, month_start, policy_key
 from exposure.operators.premium import sum_of_type
 from exposure.rules import DEFAULT_RULES, Rules
+from exposure.sources import storage
 from exposure.sources.schemas import SCHEMAS
 
 GROUP_COLUMNS = ("policy_key", "booking_month")
@@ -82,9 +86,33 @@ def start_ledger_totals(
     return writer.start()
 
 
-def current_totals(spark: SparkSession, output: str) -> DataFrame:
-    """The latest totals of every (policy key, booking month) written by the stream."""
-    changes = spark.read.parquet(f"{output.rstrip('/')}/changes")
+def _numbered(spark: SparkSession, folder: str, prefix: str, committed: bool) -> list[int]:
+    names = storage.list_names(spark, folder)
+    found = []
+    for name in names:
+        if name.startswith(prefix) and (not committed or storage.completed(spark, f"{folder}/{name}")):
+            found.append(int(name[len(prefix):]))
+    return sorted(found)
+
+
+def current_totals(spark: SparkSession, output: str, up_to: int | None = None) -> DataFrame:
+    """The latest totals of every (policy key, booking month) written by the stream.
+
+    With ``up_to``, only changes of micro-batches up to that number count.
+    """
+    base = output.rstrip("/")
+    compacted = _numbered(spark, f"{base}/compacted", "through=", committed=True)
+    if up_to is not None:
+        compacted = [n for n in compacted if n <= up_to]
+    changes = spark.read.parquet(f"{base}/changes")
+    if up_to is not None:
+        changes = changes.filter(F.col("batch_id") <= up_to)
+    if compacted:
+        through = compacted[-1]
+        folded = spark.read.parquet(f"{base}/compacted/through={through}").withColumn(
+            "batch_id", F.lit(through).cast(changes.schema["batch_id"].dataType)
+        )
+        changes = folded.unionByName(changes.filter(F.col("batch_id") > through))
     latest = changes.groupBy(*GROUP_COLUMNS).agg(
         F.max_by(F.struct(*TOTAL_COLUMNS), F.col("batch_id")).alias("t")
     )
@@ -95,6 +123,17 @@ def current_totals(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+def compact_totals(spark: SparkSession, output: str) -> int | None:
+    """Fold every written change into ``compacted/through=<last batch>``; returns that batch."""
+    base = output.rstrip("/")
+    batches = _numbered(spark, f"{base}/changes", "batch_id=", committed=False)
+    if not batches:
+        return None
+    through = batches[-1]
+    current_totals(spark, output, through).write.mode("overwrite").parquet(f"{base}/compacted/through={through}")
+    return through
+
+
 def run_ledger_totals(
     spark: SparkSession, landing: str, checkpoint: str, output: str, files_per_batch: int = 1
 ) -> DataFrame:
