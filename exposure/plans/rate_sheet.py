@@ -64,6 +64,7 @@ from exposure.operators.locations import (
     peril_columns,
 )
 from exposure.operators.premium import policy_premium
+from exposure.operators.skew import HOT_FLAG, SALT, hot_keys, salt_big_side, salt_small_side, skew_settings
 from exposure.rules import DEFAULT_RULES, Rules
 from exposure.sources.tables import Sources
 
@@ -203,11 +204,20 @@ def located_spine(
     locations = src.risk_locations.filter(is_active("removed_at", as_of)).select(
         "location_id", "policy_id", F.col("sequence").alias("location_number")
     )
+    threshold, buckets = skew_settings(src.spark)
+    if threshold > 0:
+        hot = hot_policy_ids(src, as_of, threshold)
+        policy_sites = (
+            salt_small_side(blocks.policies, ["policy_id"], hot, buckets)
+            .join(salt_big_side(locations, ["policy_id"], hot, "location_id", buckets), ["policy_id", SALT])
+            .drop(SALT)
+        )
+    else:
+        policy_sites = blocks.policies.join(locations, "policy_id")
     addresses = src.addresses.select(F.col("parent_id").alias("location_id"), *SITE_COLUMNS)
     buildings = src.buildings.select("location_id", *BUILDING_COLUMNS)
     located = (
-        blocks.policies.join(locations, "policy_id")
-        .join(addresses, "location_id", "left")
+        policy_sites.join(addresses, "location_id", "left")
         .join(buildings, "location_id", "left")
         .join(blocks.perils, "location_id", "left")
     )
@@ -234,14 +244,37 @@ def sheet_rows(
     """
     blocks = blocks or sheet_blocks(src, rules)
     spine = located_spine(src, as_of, rules, blocks)
+    policy = policy_block(src, as_of, rules, blocks)
+    # Numbers of policies holding many active sites are spread over several tasks.
+    threshold, buckets = skew_settings(src.spark)
+    if threshold <= 0:
+        return spine.join(policy, "policy_key")
+    hot = hot_policy_keys(src, as_of, threshold)
+    return (
+        salt_big_side(spine, ["policy_key"], hot, "location_id", buckets)
+        .join(salt_small_side(policy, ["policy_key"], hot, buckets), ["policy_key", SALT])
+        .drop(SALT)
+    )
+
+
+def policy_block(
+    src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES, blocks: SheetBlocks | None = None
+) -> DataFrame:
+    """Everything the sheet knows about a policy number, one row per combination.
+
+    Header lines (required) times shares, TRIA and terrorism answers (each
+    optional), with premium and deductibles (at most one row each).  The
+    blocks are small per key, so they are combined here and the wide spine
+    joins the result once.
+    """
+    blocks = blocks or sheet_blocks(src, rules)
     premium = policy_premium(src, as_of, rules).select(
         "policy_key",
         F.col("gross_premium").alias("gross_policy_premium"),
         F.col("net_premium").alias("net_policy_premium"),
     )
     return (
-        spine.join(blocks.header, "policy_key")
-        .join(blocks.share, "policy_key", "left")
+        blocks.header.join(blocks.share, "policy_key", "left")
         .join(blocks.tria, "policy_key", "left")
         .join(blocks.terror, "policy_key", "left")
         .join(premium, "policy_key", "left")
@@ -249,6 +282,31 @@ def sheet_rows(
     )
 
 
+def active_sites_per_policy(src: Sources, as_of: dt.date) -> DataFrame:
+    """Active location rows per policy id (column ``rows``)."""
+    return (
+        src.risk_locations.filter(is_active("removed_at", as_of))
+        .groupBy("policy_id")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
+def hot_policy_ids(src: Sources, as_of: dt.date, threshold: int) -> DataFrame:
+    """Policies holding more than ``threshold`` active sites (a bounded list)."""
+    return hot_keys(active_sites_per_policy(src, as_of), ["policy_id"], threshold)
+
+
+def hot_policy_keys(src: Sources, as_of: dt.date, threshold: int) -> DataFrame:
+    """Policy numbers of the hot policies; as bounded as the list of hot policies."""
+    ids = hot_policy_ids(src, as_of, threshold).select("policy_id")
+    return (
+        src.policies.join(F.broadcast(ids), "policy_id", "left_semi")
+        .select(norm("policy_number").alias("policy_key"))
+        .distinct()
+        .withColumn(HOT_FLAG, F.lit(True))
+    )
+
+
 def in_force_and_rated(as_of: dt.date, rules: Rules = DEFAULT_RULES):
     """Header term contains ``as_of`` (both ends) and the product is known and not excluded."""
     in_force = date_lit(as_of).between(F.col("effective_date"), F.col("expiration_date"))

@@ -67,3 +67,25 @@ def test_plan_shape(spark, data_root):
                       "BroadcastNestedLoopJoin"):
         assert forbidden not in plan
     assert plan.count("premium_ledger.parquet]") == 1
+
+
+def test_salted_hot_keys_give_the_same_sheet(spark, data_root):
+    from pyspark.sql import functions as F
+
+    src = read_sources(spark, f"{data_root}/sf0.01")
+    hot_policy = src.risk_locations.groupBy("policy_id").count().orderBy(F.col("count").desc()).first()[0]
+    # A third of all sites moved onto the largest policy, to make it hot.
+    sites = src.risk_locations.withColumn(
+        "policy_id",
+        F.when(F.pmod(F.xxhash64("location_id"), F.lit(3)) == 0, F.lit(hot_policy)).otherwise(F.col("policy_id")),
+    )
+    skewed = src.with_tables(risk_locations=sites)
+    plain = sheet_rows(rate_sheet(skewed, VALUATION, ordered=False))
+    spark.conf.set("exposure.skew.hotKeyRows", "100")
+    spark.conf.set("exposure.skew.buckets", "7")
+    try:
+        salted = rate_sheet(skewed, VALUATION, ordered=False)
+        assert sheet_rows(salted) == plain
+    finally:
+        spark.conf.unset("exposure.skew.hotKeyRows")
+        spark.conf.unset("exposure.skew.buckets")
