@@ -240,15 +240,22 @@ def flood_limit_total(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """
     from exposure.operators.coverage import limit_facts
 
+    from exposure.operators.skew import hot_keys, salted_join, sites_per_policy, skew_settings
+
     per_policy = (
         limit_facts(src)
         .filter(label_in("limit_kind", [rules.flood_limit_kind]))
         .groupBy("policy_id")
         .agg(F.sum("amount").alias("total"))
     )
-    return located_locations(src).join(per_policy, "policy_id").select(
-        "location_id", whole_amount("total").alias("flood_limit_total")
-    )
+    locations = located_locations(src).select("location_id", "policy_id")
+    threshold, buckets = skew_settings(src.spark)
+    if threshold > 0:
+        hot = hot_keys(sites_per_policy(src.risk_locations), ["policy_id"], threshold)
+        joined = salted_join(locations, per_policy, ["policy_id"], hot, "location_id", buckets)
+    else:
+        joined = locations.join(per_policy, "policy_id")
+    return joined.select("location_id", whole_amount("total").alias("flood_limit_total"))
 
 
 def attribute_text_conflicts(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -71,3 +71,28 @@ def salt_small_side(df: DataFrame, keys: Sequence[str], hot: DataFrame, buckets:
     every = F.sequence(F.lit(0), F.lit(buckets - 1))
     bucket = F.explode(F.when(F.col(HOT_FLAG), every).otherwise(F.array(F.lit(0))))
     return df.join(F.broadcast(hot), list(keys), "left").withColumn(SALT, bucket).drop(HOT_FLAG)
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame,
+    spread_by: str,
+    buckets: int,
+    how: str = "inner",
+) -> DataFrame:
+    """``big.join(small, keys, how)`` with the rows of hot keys spread over ``buckets`` tasks.
+
+    ``how`` may be inner or left (``big`` on the left): every row of ``big``
+    gets one bucket and meets every row of ``small`` with its key, so the
+    result is the plain join's.
+    """
+    left = salt_big_side(big, keys, hot, spread_by, buckets)
+    right = salt_small_side(small, keys, hot, buckets)
+    return left.join(right, [*keys, SALT], how).drop(SALT)
+
+
+def sites_per_policy(locations: DataFrame) -> DataFrame:
+    """Location rows per policy id (column ``rows``), the input of the hot-policy list."""
+    return locations.groupBy("policy_id").agg(F.count(F.lit(1)).alias("rows"))

@@ -64,7 +64,7 @@ from exposure.operators.locations import (
     peril_columns,
 )
 from exposure.operators.premium import policy_premium
-from exposure.operators.skew import HOT_FLAG, SALT, hot_keys, salt_big_side, salt_small_side, skew_settings
+from exposure.operators.skew import HOT_FLAG, hot_keys, salted_join, sites_per_policy, skew_settings
 from exposure.rules import DEFAULT_RULES, Rules
 from exposure.sources.tables import Sources
 
@@ -207,11 +207,7 @@ def located_spine(
     threshold, buckets = skew_settings(src.spark)
     if threshold > 0:
         hot = hot_policy_ids(src, as_of, threshold)
-        policy_sites = (
-            salt_small_side(blocks.policies, ["policy_id"], hot, buckets)
-            .join(salt_big_side(locations, ["policy_id"], hot, "location_id", buckets), ["policy_id", SALT])
-            .drop(SALT)
-        )
+        policy_sites = salted_join(locations, blocks.policies, ["policy_id"], hot, "location_id", buckets)
     else:
         policy_sites = blocks.policies.join(locations, "policy_id")
     addresses = src.addresses.select(F.col("parent_id").alias("location_id"), *SITE_COLUMNS)
@@ -250,11 +246,7 @@ def sheet_rows(
     if threshold <= 0:
         return spine.join(policy, "policy_key")
     hot = hot_policy_keys(src, as_of, threshold)
-    return (
-        salt_big_side(spine, ["policy_key"], hot, "location_id", buckets)
-        .join(salt_small_side(policy, ["policy_key"], hot, buckets), ["policy_key", SALT])
-        .drop(SALT)
-    )
+    return salted_join(spine, policy, ["policy_key"], hot, "location_id", buckets)
 
 
 def policy_block(
@@ -284,11 +276,7 @@ def policy_block(
 
 def active_sites_per_policy(src: Sources, as_of: dt.date) -> DataFrame:
     """Active location rows per policy id (column ``rows``)."""
-    return (
-        src.risk_locations.filter(is_active("removed_at", as_of))
-        .groupBy("policy_id")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+    return sites_per_policy(src.risk_locations.filter(is_active("removed_at", as_of)))
 
 
 def hot_policy_ids(src: Sources, as_of: dt.date, threshold: int) -> DataFrame:
@@ -397,9 +385,15 @@ def in_force_location_premium(src: Sources, as_of: dt.date, rules: Rules = DEFAU
         F.col("gross_premium").alias("gross_policy_premium"),
         F.col("net_premium").alias("net_policy_premium"),
     )
+    threshold, buckets = skew_settings(src.spark)
+    if threshold > 0:
+        hot = hot_policy_keys(src, as_of, threshold)
+        located = salted_join(spine, header.join(premium, "policy_key", "left"), ["policy_key"], hot,
+                              "location_id", buckets)
+    else:
+        located = spine.join(header.join(premium, "policy_key", "left"), "policy_key")
     return (
-        spine.join(header, "policy_key")
-        .join(premium, "policy_key", "left")
+        located
         .select(
             "policy_number",
             "location_number",

@@ -19,7 +19,8 @@ from exposure.operators.coverage import policy_header
 from exposure.operators.locations import active_locations, location_spine
 from exposure.operators.policies import term_contains
 from exposure.operators.premium import policy_premium
-from exposure.plans.rate_sheet import SHEET_COLUMNS, rate_sheet
+from exposure.operators.skew import salted_join, skew_settings
+from exposure.plans.rate_sheet import SHEET_COLUMNS, hot_policy_keys, rate_sheet
 from exposure.rules import DEFAULT_RULES, DIVISION_SET, Rules
 from exposure.sources.tables import Sources
 
@@ -131,11 +132,15 @@ def underwriter_book(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES)
     located = active_locations(src, as_of).join(
         src.policies.select("policy_id", policy_key().alias("policy_key")), "policy_id"
     )
+    threshold, buckets = skew_settings(src.spark)
+    site_keys = located.select("policy_key", "location_id").distinct()
+    if threshold > 0:
+        hot = hot_policy_keys(src, as_of, threshold)
+        book_sites = salted_join(site_keys, keys, ["policy_key"], hot, "location_id", buckets)
+    else:
+        book_sites = site_keys.join(keys, "policy_key")
     sites = (
-        located.select("policy_key", "location_id")
-        .distinct()
-        .join(keys, "policy_key")
-        .select("underwriter", "location_id")
+        book_sites.select("underwriter", "location_id")
         .distinct()
         .groupBy("underwriter")
         .agg(F.count(F.lit(1)).alias("locations"))

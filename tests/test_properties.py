@@ -80,12 +80,22 @@ def test_salted_hot_keys_give_the_same_sheet(spark, data_root):
         F.when(F.pmod(F.xxhash64("location_id"), F.lit(3)) == 0, F.lit(hot_policy)).otherwise(F.col("policy_id")),
     )
     skewed = src.with_tables(risk_locations=sites)
-    plain = sheet_rows(rate_sheet(skewed, VALUATION, ordered=False))
+    from exposure.operators.locations import flood_limit_total
+    from exposure.plans.rate_sheet import in_force_location_premium
+    from exposure.plans.reports import underwriter_book
+
+    jobs = [
+        lambda: rate_sheet(skewed, VALUATION, ordered=False),
+        lambda: in_force_location_premium(skewed, VALUATION),
+        lambda: flood_limit_total(skewed),
+        lambda: underwriter_book(skewed, VALUATION),
+    ]
+    spark.conf.set("exposure.skew.hotKeyRows", "0")
+    plain = [sheet_rows(job()) for job in jobs]
     spark.conf.set("exposure.skew.hotKeyRows", "100")
     spark.conf.set("exposure.skew.buckets", "7")
     try:
-        salted = rate_sheet(skewed, VALUATION, ordered=False)
-        assert sheet_rows(salted) == plain
+        assert [sheet_rows(job()) for job in jobs] == plain
     finally:
         spark.conf.unset("exposure.skew.hotKeyRows")
         spark.conf.unset("exposure.skew.buckets")
