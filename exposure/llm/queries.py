@@ -7,13 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exposure.llm.cover_tree import similar_vectors
+from exposure.llm.html_text import extract_main_text
 from exposure.llm.language import language_of, learn_profiles
 from exposure.llm.packing import pack
 from exposure.llm.personal_data import FORMS, personal_data
 from exposure.llm.quality import learn_quality, quality_of
 from exposure.llm.resharding import reshard
+from exposure.llm.sentence_pieces import encode
 from exposure.llm.simhash import near_duplicates
 from exposure.llm.storage import read_table, stored
+from exposure.llm.vector_search import top_k, usable
 
 
 def id_bucket(id_col: str, buckets: int) -> Column:
@@ -90,3 +94,31 @@ def resharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     old = F.pmod(F.xxhash64("doc_id"), F.lit(16))
     placed = reshard(rows, old, F.col("size"), F.struct("doc_id", "text_crc32", "size"), shards=24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    found = extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"), "url", "html")
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every vector, how many vectors of its label have a cosine of 0.98 or more with it, and whether it stands for its group."""
+    found = similar_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding", "label", least=0.98)
+    kept = (F.col("id") == F.col("component")).alias("kept")
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), kept)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth vector, components in 64ths rounded down."""
+    vectors = read_table(spark, folder, "embeddings").where(usable(F.col("embedding")))
+    steps = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("steps"))
+    found = top_k(steps, "vec_id", "steps", F.col("vec_id") % 20 == 0, k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of every document, for the piece model in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return encode(read_table(spark, folder, "documents").select("doc_id", "text"), model, "text")
