@@ -7,6 +7,7 @@ code generation and never move a row into Python.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 from collections.abc import Iterable, Mapping
 from zoneinfo import ZoneInfo
 
@@ -135,11 +136,12 @@ def personal_terror_flag(number: Column | str, prefixes: Iterable[str]) -> Colum
 def guarded_percent(amount: Column | str, quota: Column | str) -> Column:
     """Share of a layer: 0 without a quota, else amount / quota x 100 to six decimals."""
     amount, quota = _col(amount), _col(quota)
-    exact = (amount * F.lit(100)) / quota
-    return (
-        F.when(quota.isNull() | (quota == 0), F.lit(0).cast(SHARE))
-        .otherwise(exact.cast(SHARE))
-    )
+    # In millionths of a percent: the whole quotient is exact, and its remainder rounds it once.
+    scaled, layer = F.abs(amount) * F.lit(100_000_000), F.abs(quota)
+    rest = scaled % layer
+    whole = ((scaled - rest) / layer).cast("decimal(30,0)") + F.when(rest * 2 >= layer, 1).otherwise(0)
+    share = whole.cast("decimal(30,0)") * F.lit(Decimal("0.000001")) * F.signum(amount).cast("int") * F.signum(quota).cast("int")
+    return F.when(quota.isNull() | (quota == 0), F.lit(0).cast(SHARE)).otherwise(share.cast(SHARE))
 
 
 def flag_or_no(c: Column | str) -> Column:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +18,7 @@ from exposure.plans import rate_sheet as sheet
 from exposure.plans import history, reports
 from exposure.rules import DEFAULT_RULES, Rules
 from exposure.session import work_folder
-from exposure.sources import ingest, sinks
+from exposure.sources import ingest, sinks, storage
 from exposure.sources.tables import read_sources
 from exposure.streaming import upsert
 
@@ -36,7 +35,7 @@ def output_folder(spark: SparkSession, job: str, folder: str) -> str:
     Under the session's shared work folder, one sub-folder per job and input
     folder, so reruns on the same inputs resume and replace their own output.
     """
-    tag = hashlib.sha1(os.path.abspath(folder).encode("utf-8")).hexdigest()[:12]
+    tag = hashlib.sha1(storage.qualified(spark, folder).encode("utf-8")).hexdigest()[:12]
     return f"{work_folder(spark)}/{job}/{tag}"
 
 
@@ -354,16 +353,18 @@ def rate_sheet_staged(spark: SparkSession, folder: str, as_of: AsOf = None, resu
 
 
 def rate_sheet_monthly_backfill(
-    spark: SparkSession, folder: str, first_month: AsOf = None, last_month: AsOf = None
+    spark: SparkSession, folder: str, first_month: AsOf = None, last_month: AsOf = None, redo: bool = False
 ) -> DataFrame:
     """Sheets for every month start of a range, one partition per month, resumable.
 
+    Finished months are computed again when the extracts have changed, or with ``redo``.
+
     The range defaults to the current month start and the two before it.
     """
     last = resolve_as_of(spark, last_month)
     first = resolve_as_of(spark, first_month) if first_month is not None else _months_before(last, 2)
     out = output_folder(spark, "rate_sheet_monthly_backfill", folder)
-    return history.rate_sheet_monthly_backfill(_open(spark, folder), first, last, out)
+    return history.rate_sheet_monthly_backfill(_open(spark, folder), first, last, out, redo=redo)
 
 
 def rate_sheet_history_merge(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
@@ -383,7 +384,11 @@ def ingest_premium_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def premium_totals_upsert(spark: SparkSession, folder: str, days_per_merge: int = 366) -> DataFrame:
-    """Merge the ledger's daily loads, in day order, into the premium totals table."""
+    """Merge the ledger's daily loads, in day order, into the premium totals table.
+
+    A daily run has one load to merge.  A backlog of years is merged up to
+    ``days_per_merge`` loads at a time, which gives the same totals as one by one.
+    """
     ledger = _open(spark, folder).premium_ledger
     root = output_folder(spark, "premium_totals", folder)
     return upsert.merge_pending_loads(spark, ledger, root, days_per_merge)

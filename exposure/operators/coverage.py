@@ -28,7 +28,9 @@ from exposure.sources.tables import Sources
 
 def limit_definitions(src: Sources) -> DataFrame:
     return src.lookup(LIMIT_DEFINITION_SET, "description").select(
-        F.col("code").alias("limit_definition_id"), F.col("description").alias("limit_kind")
+        F.col("code").alias("limit_definition_id"),
+        F.col("description").alias("limit_kind"),
+        F.lit(True).alias("limit_defined"),
     )
 
 
@@ -39,7 +41,11 @@ def policy_parts(src: Sources) -> DataFrame:
 
 
 def limit_rows(src: Sources) -> DataFrame:
-    """Every limit on a coverage part of an existing policy, with its kind (null when undefined)."""
+    """Every limit on a coverage part of an existing policy, with its kind.
+
+    ``limit_defined`` is true when the kind's code is on the code list, even if
+    the list has no description for it, and null otherwise.
+    """
     return src.policy_limits.join(limit_definitions(src), "limit_definition_id", "left").join(
         policy_parts(src), "coverage_part_id"
     )
@@ -47,7 +53,7 @@ def limit_rows(src: Sources) -> DataFrame:
 
 def limit_facts(src: Sources) -> DataFrame:
     """Every policy limit resolved to its policy, coverage part and defined kind of limit."""
-    return limit_rows(src).filter(F.col("limit_kind").isNotNull()).select(
+    return limit_rows(src).filter("limit_defined").select(
         "policy_limit_id",
         "policy_id",
         "policy_key",
@@ -63,12 +69,12 @@ def limit_facts(src: Sources) -> DataFrame:
 def part_limit_flags(limits: DataFrame) -> DataFrame:
     """Per coverage part with a limit: whether any of its limits has a defined kind.
 
-    ``limits`` carries ``coverage_part_id`` and ``limit_kind`` (null when the
-    kind is undefined).
+    ``limits`` carries ``coverage_part_id`` and ``limit_defined`` (null when
+    the kind is undefined).
     """
     return (
         limits.groupBy("coverage_part_id")
-        .agg(F.max(F.col("limit_kind").isNotNull()).alias("has_defined_limit"))
+        .agg(F.max(F.coalesce("limit_defined", F.lit(False))).alias("has_defined_limit"))
         .withColumn("has_limit", F.lit(True))
     )
 
@@ -82,7 +88,7 @@ def raw_limit_kinds(src: Sources) -> DataFrame:
 
 def policies_with_defined_limit(src: Sources) -> DataFrame:
     """Ids of policies with at least one limit of a defined kind on any coverage part."""
-    return limit_rows(src).filter(F.col("limit_kind").isNotNull()).select("policy_id").distinct()
+    return limit_rows(src).filter("limit_defined").select("policy_id").distinct()
 
 
 def located_policy_ids(src: Sources) -> DataFrame:

@@ -225,7 +225,7 @@ def flood_gate_policies(src: Sources) -> DataFrame:
 def location_flood_limits(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per gated location, the greatest populated flood-limit attribute."""
     gate = flood_gate_policies(src).filter("passes").select("policy_id")
-    locations = located_locations(src).join(gate, "policy_id", "left_semi").select("location_id")
+    locations = src.risk_locations.join(gate, "policy_id", "left_semi").select("location_id")
     maxima = attribute_maxima(src, rules).filter("has_flood_value")
     return maxima.join(locations, "location_id", "left_semi").select(
         "location_id", F.col("flood_number").alias("flood_limit")

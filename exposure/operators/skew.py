@@ -8,8 +8,8 @@ the same key (as the sheet has) does not satisfy; so the sheet salts its hot
 keys itself:
 
 * ``hot_keys`` counts rows per key on a narrow input and keeps the keys
-  above a row threshold.  There can be at most ``rows / threshold`` of them,
-  so the list is small by construction; it is broadcast.
+  above a row threshold and a share of all rows.  At most one over that share
+  of them exist, so the list is small by construction; it is broadcast.
 * ``salt_big_side`` gives each row of a hot key a bucket number from a hash
   of another column (spreading the key over ``buckets`` tasks) and every
   other row bucket 0.
@@ -32,9 +32,8 @@ HOT_FLAG = "_hot"
 HOT_KEY_ROWS = 250_000
 # How many tasks the rows of one hot key are spread over.
 HOT_KEY_BUCKETS = 64
-# At most this many hot keys are salted, the largest first; any further key
-# over the threshold simply joins unsalted (the result is the same).
-MAX_HOT_KEYS = 10_000
+# ... and more than this share of all rows, which bounds the number of hot keys.
+HOT_KEY_SHARE = 1 / 2_000
 
 
 def skew_settings(spark) -> tuple[int, int]:
@@ -50,14 +49,10 @@ def skew_settings(spark) -> tuple[int, int]:
 
 
 def hot_keys(counts: DataFrame, keys: Sequence[str], threshold: int = HOT_KEY_ROWS) -> DataFrame:
-    """Keys whose row count (column ``rows`` of ``counts``) exceeds ``threshold``, largest first."""
-    return (
-        counts.filter(F.col("rows") > threshold)
-        .orderBy(F.col("rows").desc())
-        .limit(MAX_HOT_KEYS)
-        .select(*keys)
-        .withColumn(HOT_FLAG, F.lit(True))
-    )
+    """Keys whose row count (column ``rows`` of ``counts``) exceeds ``threshold`` and ``HOT_KEY_SHARE`` of all rows."""
+    least = counts.agg(F.coalesce(F.sum("rows"), F.lit(0)) * HOT_KEY_SHARE).scalar()
+    hot = (F.col("rows") > threshold) & (F.col("rows") > least)
+    return counts.filter(hot).select(*keys).withColumn(HOT_FLAG, F.lit(True))
 
 
 def salt_big_side(df: DataFrame, keys: Sequence[str], hot: DataFrame, spread_by: str, buckets: int) -> DataFrame:

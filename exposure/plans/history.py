@@ -16,6 +16,7 @@ the handful of month starts.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,22 @@ def _month_folder(root: str, as_of: dt.date) -> str:
     return f"{root.rstrip('/')}/as_of={as_of.isoformat()}"
 
 
+def replace_month(sheet: DataFrame, as_of: dt.date, root: str) -> None:
+    """Write ``sheet`` as month ``as_of`` of ``root``.
+
+    The new files are written beside the old ones and take their place only
+    when complete, so a failed write leaves the month as it was.  The old ones
+    are kept under ``_replaced``.
+    """
+    spark, folder = sheet.sparkSession, _month_folder(root, as_of)
+    run = uuid.uuid4().hex
+    fresh = f"{root.rstrip('/')}/_new/{run}"
+    sheet.write.parquet(fresh)
+    if storage.exists(spark, folder):
+        storage.rename(spark, folder, f"{root.rstrip('/')}/_replaced/{as_of.isoformat()}-{run}")
+    storage.rename(spark, fresh, folder)
+
+
 # --- staged sheet -----------------------------------------------------------
 
 
@@ -84,35 +101,44 @@ def rate_sheet_staged(
 
 def _read_months(spark: SparkSession, root: str, months: list[dt.date]) -> DataFrame:
     """Rows of the written month partitions, with ``as_of`` first."""
-    wanted = [m for m in months if storage.completed(spark, _month_folder(root, m))]
-    if not wanted:
+    missing = [m.isoformat() for m in months if not storage.completed(spark, _month_folder(root, m))]
+    if missing:
+        raise RuntimeError(f"{root} has no finished sheet for {', '.join(missing)}; run these months again")
+    if not months:
         return spark.createDataFrame([], StructType([StructField("as_of", DateType()), *SHEET_SCHEMA.fields]))
-    frames = spark.read.option("basePath", root).parquet(*[_month_folder(root, m) for m in wanted])
+    frames = spark.read.option("basePath", root).parquet(*[_month_folder(root, m) for m in months])
     return frames.select(F.col("as_of").cast("date").alias("as_of"), *SHEET_COLUMNS)
 
 
 def rate_sheet_monthly_backfill(
-    src: Sources, first_month: dt.date, last_month: dt.date, out: str, rules: Rules = DEFAULT_RULES
+    src: Sources,
+    first_month: dt.date,
+    last_month: dt.date,
+    out: str,
+    rules: Rules = DEFAULT_RULES,
+    redo: bool = False,
 ) -> DataFrame:
     """Sheets for every month start in a range, one written partition per month.
 
     A month is finished when its partition committed and its marker under
-    ``_completed`` exists; finished months are skipped, any other month is
-    (re)computed and its partition replaced.
+    ``_completed`` names the extracts as they are now; finished months are
+    skipped unless ``redo`` is set, any other month is (re)computed and its
+    partition replaced.
     """
     spark = src.spark
     months = month_starts(first_month, last_month)
-    blocks = None
+    blocks, extracts = None, src.fingerprint()
     for month in months:
         folder = _month_folder(out, month)
         marker = f"{out.rstrip('/')}/_completed/{month.isoformat()}"
-        if storage.exists(spark, marker) and storage.completed(spark, folder):
+        finished = storage.read_text(spark, marker) == extracts and storage.completed(spark, folder)
+        if finished and not redo:
             continue
         if blocks is None:
             # The date-independent blocks are computed once per run and stored.
             blocks = sheet_blocks(src, rules).written(spark, f"{out.rstrip('/')}/_blocks")
-        rate_sheet(src, month, rules, ordered=False, blocks=blocks).write.mode("overwrite").parquet(folder)
-        storage.write_text(spark, marker, month.isoformat())
+        replace_month(rate_sheet(src, month, rules, ordered=False, blocks=blocks), month, out)
+        storage.write_text(spark, marker, extracts)
     return _read_months(spark, out, months)
 
 
@@ -121,7 +147,7 @@ def rate_sheet_monthly_backfill(
 
 def merge_into_history(sheet: DataFrame, as_of: dt.date, history: str) -> None:
     """Replace month ``as_of`` of the history table with ``sheet``; other months stay."""
-    sheet.select(*SHEET_COLUMNS).write.mode("overwrite").parquet(_month_folder(history, as_of))
+    replace_month(sheet.select(*SHEET_COLUMNS), as_of, history)
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:

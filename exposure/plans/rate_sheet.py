@@ -22,7 +22,7 @@ policies never reach the wide join.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -219,7 +219,7 @@ def located_spine(
     )
     # Policies without any location row stay on the spine with empty site columns.
     bare = (
-        src.policies.select("policy_id", "policy_number", norm("policy_number").alias("policy_key"))
+        blocks.policies.select("policy_id", "policy_number", "policy_key")
         .join(located_policy_ids(src), "policy_id", "left_anti")
     )
     spine = located.unionByName(bare, allowMissingColumns=True)
@@ -302,6 +302,13 @@ def in_force_and_rated(as_of: dt.date, rules: Rules = DEFAULT_RULES):
     return in_force & rated
 
 
+def in_force_blocks(blocks: SheetBlocks, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> SheetBlocks:
+    """The blocks without policies that cannot reach the sheet at ``as_of``, so their sites join nothing."""
+    header = blocks.header.filter(in_force_and_rated(as_of, rules))
+    policies = blocks.policies.join(header.select("policy_key").distinct(), "policy_key", "left_semi")
+    return replace(blocks, header=header, policies=policies)
+
+
 def sheet_columns(rules: Rules = DEFAULT_RULES) -> list:
     """Output expressions of the sheet, in order, from stage-one columns."""
     fallback = label_is("product", rules.contents_fallback_product) & (
@@ -365,6 +372,7 @@ def rate_sheet(
     blocks: SheetBlocks | None = None,
 ) -> DataFrame:
     """The finance rate sheet at ``as_of`` (one lazy plan, or reusing stored ``blocks``)."""
+    blocks = in_force_blocks(blocks or sheet_blocks(src, rules), as_of, rules)
     return finish_sheet(sheet_rows(src, as_of, rules, blocks), as_of, rules, ordered)
 
 

@@ -55,9 +55,13 @@ def work_folder(spark: SparkSession) -> str:
     session without one is an error, since a machine-local folder would not
     survive the loss of an executor.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
     if folder:
         return folder.rstrip("/")
+    # The context makes a new sub-folder for each session in the folder it was given.
+    own = spark.sparkContext.getCheckpointDir()
+    if own:
+        return own.rstrip("/").rpartition("/")[0]
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")

@@ -17,6 +17,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from exposure.functions.columns import norm
 from exposure.operators.premium import normalized_ledger
@@ -34,13 +35,18 @@ def checked_rows(raw: DataFrame, name: str) -> DataFrame:
     the extract count as null.
     """
     present = set(raw.columns)
+    numbers = {f.name for f in raw.schema.fields if isinstance(f.dataType, NumericType)}
     typed, reasons = [], []
     for field in SCHEMAS[name].fields:
         c = field.name
         original = F.col(c) if c in present else F.lit(None)
         value = original.try_cast(field.dataType) if c in present else F.lit(None).cast(field.dataType)
         typed.append(value.alias(c))
-        reasons.append(F.when(original.isNotNull() & value.isNull(), F.lit(f"{c} does not fit {field.dataType.simpleString()}")))
+        lost = value.isNull()
+        if c in numbers and isinstance(field.dataType, NumericType):
+            # A number that changes on the way there and back (1.7 as a whole number) does not fit either.
+            lost = lost | F.coalesce(value.try_cast(raw.schema[c].dataType) != original, F.lit(True))
+        reasons.append(F.when(original.isNotNull() & lost, F.lit(f"{c} does not fit {field.dataType.simpleString()}")))
         if c in REQUIRED[name]:
             reasons.append(F.when(original.isNull(), F.lit(f"{c} is null")))
     reason = F.concat_ws("; ", *reasons)
@@ -84,8 +90,8 @@ LEDGER_COLUMNS = ("policy_number", "policy_key", "booked_at", "loaded_at", "sour
 def ingest_premium_ledger(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Load the ledger (partitioned by booking month) and the register keys into ``out``.
 
-    Rows are sorted by booking month within each task before the write, so a
-    task writes one file per month it holds instead of one per row group.
+    Rows are dealt out by booking month before the write, so each month gets a
+    few well-sized files, and a reload replaces all months.
     """
     from exposure.sources.tables import read_sources
 
@@ -93,8 +99,9 @@ def ingest_premium_ledger(spark: SparkSession, folder: str, out: str) -> DataFra
     base = out.rstrip("/")
     (
         normalized_ledger(src)
-        .sortWithinPartitions("booking_month")
+        .hint("rebalance", F.col("booking_month"))
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("booking_month")
         .parquet(f"{base}/premium_ledger")
     )

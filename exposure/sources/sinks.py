@@ -26,9 +26,11 @@ def deliver_sheet(sheet: DataFrame, as_of: dt.date, target: str) -> str:
         return where
     spark = sheet.sparkSession
     dated = sheet.withColumn("as_of", F.lit(as_of).cast("date"))
-    if spark.catalog.tableExists(target):
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        dated.write.insertInto(target, overwrite=True)
-    else:
-        dated.write.partitionBy("as_of").format("parquet").saveAsTable(target)
+    if not spark.catalog.tableExists(target):
+        dated.limit(0).write.partitionBy("as_of").format("parquet").saveAsTable(target)
+    # Naming the partition replaces it even when the sheet is empty.
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {target} PARTITION (as_of = DATE '{as_of.isoformat()}') SELECT * FROM {{sheet}}",
+        sheet=sheet,
+    )
     return target

@@ -45,6 +45,32 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Move a file or folder within its file system; the new parent folder is made if needed."""
+    fs, source = _fs(spark, old)
+    _, target = _fs(spark, new)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise RuntimeError(f"could not move {old} to {new}")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full path with its file system, as Hadoop resolves it."""
+    fs, hpath = _fs(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Names, sizes and modification times of the files at ``path``; changes when they do."""
+    fs, hpath = _fs(spark, path)
+    found = []
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath().getName()}:{file.getLen()}:{file.getModificationTime()}")
+    return ",".join(sorted(found))
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     if not exists(spark, path):

@@ -9,9 +9,12 @@ prunes columns and pushes filters into each Parquet scan.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exposure.sources import storage
 from exposure.sources.schemas import ALL_TABLES, SCHEMAS
 
 # Lookup code lists are small fixed reference data.  They are broadcast only
@@ -26,8 +29,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One extract, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """One extract, read with its declared schema; an error names columns that it lacks."""
+    path = table_path(folder, name)
+    present = {c.lower() for c in spark.read.parquet(path).columns}
+    missing = [c for c in SCHEMAS[name].fieldNames() if c.lower() not in present]
+    if missing:
+        raise ValueError(f"{path} lacks the column(s) {', '.join(missing)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
@@ -89,6 +97,13 @@ class Sources:
         )
         return F.broadcast(df) if self.lookup_is_small() else df
 
+    def fingerprint(self) -> str:
+        """A digest of the extracts' files that changes when they do; empty for tables given directly."""
+        if self._folder is None:
+            return ""
+        files = [storage.fingerprint(self.spark, table_path(self._folder, name)) for name in ALL_TABLES]
+        return hashlib.sha256("\n".join(files).encode("utf-8")).hexdigest()
+
     def with_tables(self, **replacements: DataFrame) -> Sources:
         """A copy with some tables replaced (used for what-if runs and tests)."""
         frames = dict(self._frames)

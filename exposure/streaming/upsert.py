@@ -4,12 +4,13 @@ A load is the set of ledger rows that arrived on one calendar day
 (``loaded_at``).  The totals table is kept as numbered snapshots; a merge
 reads the current snapshot, adds the pending loads' totals per policy key
 (full outer join on the key) and writes the next snapshot, then records a
-commit file naming the snapshot and the last load day it contains.
+commit file naming the snapshot and the latest load time it contains.
 
 * Loads merge in day order, and consecutive loads may merge in one pass:
   sums and latest load times do not depend on how the days are grouped.
-* A load at or before the committed high-water day is never merged again,
-  so merging the same load twice changes nothing.
+* The commit names the latest ``loaded_at`` merged.  Rows up to it are never
+  merged again, so merging the same load twice changes nothing, and rows that
+  arrive later on a day already merged are added by the next merge.
 * A stop between writing a snapshot and committing it leaves an
   uncommitted snapshot that the next run simply rewrites, so the job
   resumes from the last committed load.
@@ -53,7 +54,7 @@ def _snapshot(root: str, seq: int) -> str:
 
 
 def last_commit(spark: SparkSession, root: str) -> dict | None:
-    """The latest commit record: snapshot number and the last load day merged."""
+    """The latest commit record: snapshot number and the latest load time merged."""
     names = [n for n in storage.list_names(spark, _commits(root)) if n.endswith(".json")]
     if not names:
         return None
@@ -112,39 +113,39 @@ def merge_loads(
     days: list[dt.date],
     rules: Rules = DEFAULT_RULES,
 ) -> dict:
-    """Merge every load after the committed day up to the last of ``days``, as one commit.
+    """Merge every row loaded after the committed time and up to the last of ``days``, as one commit.
 
-    Days at or before the committed high-water day are skipped, and no load
-    day between the committed day and the last requested one is left out.
+    Nothing is written when no such row exists, and no load between the
+    committed time and the last requested day is left out.
     """
     commit = last_commit(spark, root)
-    done_through = dt.date.fromisoformat(commit["through_day"]) if commit else None
-    pending = sorted(d for d in days if done_through is None or d > done_through)
-    if not pending:
+    if not days:
+        return commit
+    end = F.lit(dt.datetime.combine(max(days) + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    batch = ledger.filter(_after(commit) & (F.col("loaded_at") < end))
+    latest = batch.agg(F.max("loaded_at")).first()[0]
+    if latest is None:
         return commit
-    # The batch is a loaded_at range starting the day after the committed
-    # one; the range reaches the Parquet scan.
-    end = F.lit(dt.datetime.combine(pending[-1] + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
-    in_batch = F.col("loaded_at") < end
-    if done_through is not None:
-        start = dt.datetime.combine(done_through + dt.timedelta(days=1), dt.time())
-        in_batch = in_batch & (F.col("loaded_at") >= F.lit(start).cast("timestamp_ntz"))
-    batch = ledger.filter(in_batch)
     seq = (commit["snapshot"] + 1) if commit else 0
+    batch = batch.filter(F.col("loaded_at") <= F.lit(latest).cast("timestamp_ntz"))
     upsert(read_totals(spark, root), load_totals(batch, rules)).write.mode("overwrite").parquet(
         _snapshot(root, seq)
     )
-    record = {"snapshot": seq, "through_day": pending[-1].isoformat(), "loads": len(pending)}
+    record = {"snapshot": seq, "through": latest.isoformat(), "loads": len(days)}
     storage.write_text(spark, f"{_commits(root)}/{seq:08d}.json", json.dumps(record))
     return record
 
 
+def _after(commit: dict | None):
+    """Rows not yet merged: loaded after the committed time.  The condition reaches the Parquet scan."""
+    if commit is None:
+        return F.col("loaded_at").isNotNull()
+    return F.col("loaded_at") > F.lit(dt.datetime.fromisoformat(commit["through"])).cast("timestamp_ntz")
+
+
 def pending_load_days(spark: SparkSession, ledger: DataFrame, root: str) -> list[dt.date]:
-    """Calendar days with loads not yet merged, in order (one value per day)."""
-    commit = last_commit(spark, root)
-    days = ledger.select(load_day().alias("d")).filter(F.col("d").isNotNull())
-    if commit is not None:
-        days = days.filter(F.col("d") > F.lit(dt.date.fromisoformat(commit["through_day"])))
+    """Calendar days with rows not yet merged, in order (one value per day)."""
+    days = ledger.filter(_after(last_commit(spark, root))).select(load_day().alias("d"))
     return [row["d"] for row in days.distinct().orderBy("d").collect()]
 
 
@@ -164,7 +165,8 @@ def merge_pending_loads(
     created = []
     for start in range(0, len(days), days_per_merge):
         record = merge_loads(spark, ledger, root, days[start:start + days_per_merge], rules)
-        created.append(record["snapshot"])
+        if record and record["snapshot"] not in created:
+            created.append(record["snapshot"])
     # Snapshots this run wrote and then superseded are no longer read by anyone.
     for seq in created[:-1]:
         storage.delete(spark, _snapshot(root, seq))

@@ -22,7 +22,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, Decimal):
-        return v.normalize() if v == v.to_integral() or True else v
+        return v.normalize()
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, dt.datetime):

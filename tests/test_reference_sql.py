@@ -5,13 +5,14 @@ extract (nulls, repeated rows and keys, case and space variants) and on the
 smallest scale.
 """
 
+import datetime as dt
 import os
 
 import pytest
 
 from compare import diff, duck, rows_of_spark, rows_of_sql
 from exposure import jobs
-from exposure.functions.columns import current_month_start
+from exposure.functions import columns
 from exposure.plans.history import months_before
 from exposure.reference_sql import available, load_sql
 
@@ -19,8 +20,9 @@ NAMES = sorted(available())
 
 
 @pytest.fixture(scope="module")
-def params(spark):
-    as_of = current_month_start(spark)
+def params():
+    # A fixed month, in which the extracts have policies in force.
+    as_of = dt.date(2026, 1, 1)
     return {
         "as_of": as_of,
         "before": months_before(as_of, 1),
@@ -29,6 +31,11 @@ def params(spark):
     }
 
 
+@pytest.fixture(autouse=True)
+def month(monkeypatch, params):
+    monkeypatch.setattr(columns, "current_month_start", lambda spark: params["as_of"])
+
+
 def first_month(name, as_of):
     # The backfill job covers three month starts by default, the product mix twelve.
     return months_before(as_of, 2 if name == "rate_sheet_monthly_backfill" else 11)
