@@ -11,6 +11,7 @@ Every task packs the documents of its partition by itself, so nothing is shuffle
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -26,6 +27,8 @@ from tokenizers import Tokenizer
 END_OF_DOCUMENT = 1
 # White space for Python that the tokenizer's own rules take for characters.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
+# A mark between a letter and white space is a token of its own, so it needn't make a new word of each word.
+LAST_MARK = re.compile(r"(?<=[a-z])[.,](?=\s)")
 
 
 class WordTokenizer:
@@ -35,25 +38,61 @@ class WordTokenizer:
     when it holds ``most`` words.
     """
 
-    def __init__(self, definition: str, most: int = 400_000) -> None:
+    def __init__(self, definition: str, most: int = 800_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.most = most
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def ids(self, text: str) -> np.ndarray:
-        if any(c in text for c in SEPARATORS):
-            return np.frombuffer(self._encode([text])[0], "<u4")
-        words = text.split()
-        new = list({w for w in words if w not in self.known})
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of new words.
+
+        Words of letters alone end with one token that ends a word, so they are
+        encoded as a single text, at half the cost, and told apart by these.
+        """
+        plain, other = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]
+        ids = np.frombuffer(self._encode([" ".join(plain)])[0], "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(plain):
+            whole, places = ids.tobytes(), [0, *(ends * 4).tolist()]
+            self.known.update(zip(plain, [whole[a:b] for a, b in zip(places, places[1:])]))
+        else:
+            other = words
+        self.known.update(zip(other, self._encode(other)))
+
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text.  New words of all texts are encoded together, which saves calls."""
+        words = [LAST_MARK.sub(r" \g<0>", text).split() for text in texts]
+        new = set().union(*words) - self.known.keys()
         if len(self.known) + len(new) > self.most:
             self.known.clear()
-            new = list(set(words))
-        self.known.update(zip(new, self._encode(new)))
-        return np.frombuffer(b"".join([self.known[w] for w in words]), "<u4")
+            new = set().union(*words)
+        if new:
+            self._learn(list(new))
+        known = self.known.__getitem__
+        return [
+            np.frombuffer(self._encode([text])[0] if any(c in text for c in SEPARATORS) else b"".join(map(known, own)), "<u4")
+            for text, own in zip(texts, words)
+        ]
+
+
+def portions(batch: pa.RecordBatch, most_rows: int = 500, most_characters: int = 4_000_000) -> Iterator[list[tuple]]:
+    """The rows of a batch (an id and a text; null becomes empty) in lists of limited size."""
+    rows, characters = [], 0
+    for document, text in zip(*(column.to_pylist() for column in batch.columns)):
+        rows.append((document, text or ""))
+        characters += len(rows[-1][1])
+        if len(rows) == most_rows or characters > most_characters:
+            yield rows
+            rows, characters = [], 0
+    if rows:
+        yield rows
 
 
 class Packer:
@@ -130,7 +169,7 @@ def pack(texts: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     ``doc_tokens``, ``sequence_id`` and ``offset`` there, and the ``ids`` on request.
     """
     spark = texts.sparkSession
-    definition = spark.sparkContext.broadcast(tokenizer)
+    shared = spark.sparkContext.broadcast({"definition": tokenizer})
     kind = texts.schema[id_col].dataType
     numbers = ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
     schema = T.StructType([T.StructField(id_col, kind), *(T.StructField(name, T.LongType()) for name in numbers)])
@@ -139,7 +178,10 @@ def pack(texts: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     id_type = to_arrow_type(kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer = WordTokenizer(definition.value), Packer(size)
+        # A worker process keeps the broadcast value, so the tasks it runs share the words learned so far.
+        if "words" not in shared.value:
+            shared.value["words"] = WordTokenizer(shared.value["definition"])
+        words, packer = shared.value["words"], Packer(size)
         sequence = TaskContext.get().partitionId() << 40
 
         def written() -> pa.RecordBatch:
@@ -161,11 +203,10 @@ def pack(texts: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
             return pa.RecordBatch.from_arrays(arrays, schema.names)
 
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                for doc, text in zip(part[0].to_pylist(), part[1].to_pylist()):
-                    ids = np.append(words.ids(text or ""), np.uint32(END_OF_DOCUMENT)).astype("<u4")
-                    packer.add((doc, len(ids)), ids)
+            for rows in portions(batch):
+                for (document, _), found in zip(rows, words.ids([text for _, text in rows])):
+                    ids = np.append(found, np.uint32(END_OF_DOCUMENT)).astype("<u4")
+                    packer.add((document, len(ids)), ids)
                 yield written()
         packer.finish()
         yield written()
