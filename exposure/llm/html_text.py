@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from exposure.llm.storage import stored
+
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(.*?)(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)",
@@ -222,6 +224,7 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
         for page, path in parts:
             yield pd.Series([main_text(p, v) for p, v in zip(page, path)], dtype=object)
 
-    paths = vote(pages, url_col, html_col).select(F.col("host").alias("_host"), F.col("path").alias("_path"))
+    # Written first, so that its size is known: a small table is broadcast, and the pages of a large host stay where they are.
+    paths = stored(vote(pages, url_col, html_col)).select(F.col("host").alias("_host"), F.col("path").alias("_path"))
     placed = pages.withColumn("_host", host_of(F.col(url_col))).join(paths, "_host", "left")
     return placed.withColumn("main_text", read(F.col(html_col), F.col("_path"))).select(*[c for c in pages.columns if c != "main_text"], "main_text")
