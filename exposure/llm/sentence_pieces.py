@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding as joins with the table of pieces.
 
-Pieces never join across a space, so the different words of all texts are encoded
-once.  Their substrings are exploded and joined with the pieces, which gives each
+Pieces never join across a space, nor at a character that is only ever a piece by
+itself (digits and line ends in many models), so texts are cut there and the
+different words of all texts are encoded once.  Their substrings are exploded and joined with the pieces, which gives each
 word a lattice of what can stand where, and a fold over the lattice picks the path:
 for a model of merges, neighbours are joined in the order of the pieces' scores.
 """
@@ -37,10 +38,21 @@ def piece_table(spark: SparkSession, model: bytes) -> DataFrame:
     return spark.createDataFrame(rows, "id int, piece string, value long, bytes string")
 
 
-def words_of(text: Column) -> Column:
-    """The words of a text, each with the spaces before it written as ``SPACE``; none for null and empty texts."""
+def joining_characters(model: bytes) -> str:
+    """The characters that occur in pieces of two or more characters, as a character class of a regular expression."""
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+    ids = [i for i in range(processor.get_piece_size()) if not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i))]
+    found = set().union(*(piece for piece in map(processor.id_to_piece, ids) if len(piece) > 1)) - {SPACE}
+    return "[" + "".join(rf"\x{{{ord(c):x}}}" for c in sorted(found)) + "]"
+
+
+def words_of(text: Column, joining: str) -> Column:
+    """The words of a text, each with the spaces before it written as ``SPACE``; none for null and empty texts.
+
+    A word is a run of ``joining`` characters, or up to three others, which no piece joins to anything.
+    """
     whole = F.when(F.length(text) > 0, F.concat(F.lit(SPACE), F.translate(text, " ", SPACE))).otherwise("")
-    return F.regexp_extract_all(whole, F.lit(f"{SPACE}*+[^{SPACE}]++|{SPACE}++"), F.lit(0))
+    return F.regexp_extract_all(whole, F.lit(f"{SPACE}*+{joining}++|{SPACE}++|(?:(?!{joining})[^{SPACE}]){{1,3}}"), F.lit(0))
 
 
 def _path(word: Column, lattice: Column, first_byte: int) -> Column:
@@ -93,7 +105,10 @@ def encode_words(words: DataFrame, model: bytes) -> DataFrame:
         )
     )
     edges = short.select("word", F.explode(spans).alias("e")).select("word", "e.span", "e.piece")
-    found = edges.join(F.broadcast(pieces.where("piece is not null").select("piece", "value")), "piece", "left")
+    # The first substring stays even if it is no piece, so that every word keeps a row.
+    found = edges.join(F.broadcast(pieces.where("piece is not null").select("piece", "value")), "piece", "left").where(
+        F.col("value").isNotNull() | (F.col("span") == 1)
+    )
     entries = F.collect_list(F.when(F.col("value").isNotNull(), F.struct("span", "value")))
     lattices = found.groupBy("word").agg(F.map_from_entries(entries).alias("lattice"))
 
@@ -101,8 +116,8 @@ def encode_words(words: DataFrame, model: bytes) -> DataFrame:
     def by_library(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = sentencepiece.SentencePieceProcessor(model_proto=model)
         for part in parts:
-            # The library puts a space before every text.
-            yield pd.Series([own.encode(w[1:]) if w[0] == SPACE else own.encode("\\n" + w)[2:] for w in part], dtype=object)
+            # The library puts a space before every text; a line end keeps it apart from a word without one.
+            yield pd.Series([own.encode(w[1:]) if w[0] == SPACE else own.encode("\n" + w)[2:] for w in part], dtype=object)
 
     long = distinct.where(F.length("word") > LONGEST_WORD).select("word", by_library("word").alias("ids"))
     return stored(lattices.select("word", _path(F.col("word"), F.col("lattice"), first_byte).alias("ids")).union(long))
@@ -111,7 +126,7 @@ def encode_words(words: DataFrame, model: bytes) -> DataFrame:
 def encode(texts: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
     """Every row of ``texts`` with the ``piece_ids`` of its whole text instead of the text; none for null and empty texts."""
     rows = stored(texts.withColumn("_row", F.monotonically_increasing_id()))
-    words = rows.select("_row", F.posexplode(words_of(F.col(text_col))).alias("place", "word"))
+    words = rows.select("_row", F.posexplode(words_of(F.col(text_col), joining_characters(model))).alias("place", "word"))
     coded = words.join(encode_words(words, model), "word")
     joined = coded.groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("parts"))
     whole = F.coalesce(F.flatten(F.transform("parts", lambda p: p["ids"])), F.array().cast("array<int>"))
