@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from exposure.functions.columns import resolve_as_of
 from exposure.operators import coverage, locations, policies, premium, quality
 from exposure.plans import rate_sheet as sheet
-from exposure.plans import history, reports
+from exposure.plans import accounts, history, reports
 from exposure.rules import DEFAULT_RULES, Rules
 from exposure.session import work_folder
 from exposure.sources import ingest, sinks, storage
@@ -343,6 +343,36 @@ def _months_before(month: dt.date, n: int) -> dt.date:
     return dt.date(index // 12, index % 12 + 1, 1)
 
 
+# --- accounts, sites and premium ---------------------------------------------
+
+
+def rate_sheet_by_policy_key(spark: SparkSession, folder: str, as_of: AsOf = None, policy_key: str | None = None) -> DataFrame:
+    """The sheet of one policy number; by default the first on the sheet."""
+    src, date = _open(spark, folder), resolve_as_of(spark, as_of)
+    number = accounts.first_number_on_sheet(src, date) if policy_key is None else policy_key
+    return accounts.rate_sheet_by_policy_key(src, date, number)
+
+
+def site_accumulation(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Policies, locations and insured contents per street address."""
+    return accounts.site_accumulation(_open(spark, folder), resolve_as_of(spark, as_of))
+
+
+def location_premium_allocation(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Each policy number's premium divided among its insured locations."""
+    return accounts.location_premium_allocation(_open(spark, folder), resolve_as_of(spark, as_of))
+
+
+def premium_reconciliation(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """All premium in the ledger, by whether the sheet carries it or why not."""
+    return accounts.premium_reconciliation(_open(spark, folder), resolve_as_of(spark, as_of))
+
+
+def renewal_retention_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Expiring and renewed policies per month and product."""
+    return policies.renewal_retention_by_month(_open(spark, folder))
+
+
 # --- written and resumable jobs ---------------------------------------------
 
 

@@ -192,3 +192,44 @@ def policies_without_active_sites(src: Sources, as_of: dt.date, rules: Rules = D
         .join(sites.filter(F.col("active") == 0), "policy_id")
         .select("policy_id", "policy_number", "product", "locations", "last_removed_at")
     )
+
+
+def renewal_retention_by_month(src: Sources) -> DataFrame:
+    """Expiring policies per month and product, and how many of them were renewed, with and without a gap.
+
+    A policy is renewed by one of the same number that starts and expires later.
+    Of the policies that start on one day only the latest expiration matters, so
+    a number's possible successors are one short list, however many policies share it.
+    """
+    divisions = src.lookup(DIVISION_SET, "description").select(
+        F.col("code").alias("division_id"), F.col("description").alias("product")
+    )
+    terms = (
+        src.policies.select(
+            policy_key().alias("policy_key"),
+            "division_id",
+            F.col("effective_date").cast("date").alias("starts"),
+            F.col("expiration_date").cast("date").alias("expires"),
+        )
+        .filter("starts <= expires")
+        .groupBy("policy_key", "division_id", "starts", "expires")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    successors = (
+        terms.groupBy("policy_key", "starts")
+        .agg(F.max("expires").alias("expires"))
+        .groupBy("policy_key")
+        .agg(F.collect_list(F.struct("starts", "expires")).alias("later"))
+    )
+    renewed = F.expr("exists(later, s -> s.starts > starts AND s.expires > expires)")
+    at_once = F.expr("exists(later, s -> s.starts > starts AND s.expires > expires AND s.starts <= date_add(expires, 1))")
+    return (
+        terms.join(successors, "policy_key")
+        .join(divisions, "division_id", "left")
+        .groupBy(month_start("expires").alias("month"), "product")
+        .agg(
+            F.sum("n").alias("expiring"),
+            F.sum(F.when(renewed, F.col("n")).otherwise(0)).alias("renewed"),
+            F.sum(F.when(at_once, F.col("n")).otherwise(0)).alias("renewed_without_gap"),
+        )
+    )

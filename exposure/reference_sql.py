@@ -45,6 +45,8 @@ def load_sql(name: str, **params) -> str:
     for slot, date_param in (("sheet", "as_of"), ("sheet_before", "before"), ("sheet_after", "after")):
         if "${" + slot + "}" in text:
             values[slot] = "(" + load_sql("rate_sheet", as_of=params[date_param]) + ")"
+    if "${policy_header}" in text:
+        values["policy_header"] = load_sql("policy_header")
     if "${sheet_months}" in text:
         values["sheet_months"] = "\nUNION ALL\n".join(
             f"SELECT {sql_literal(m)} AS as_of, * FROM (" + load_sql("rate_sheet", as_of=m) + ")"
