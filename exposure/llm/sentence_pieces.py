@@ -1,141 +1,167 @@
-"""SentencePiece encoding and decoding as joins with the table of pieces.
+"""SentencePiece encoding and decoding over a lattice of pieces.
 
 Pieces never join across a space, nor at a character that is only ever a piece by
-itself (digits and line ends in many models), so texts are cut there and the
-different words of all texts are encoded once.  Their substrings are exploded and joined with the pieces, which gives each
-word a lattice of what can stand where, and a fold over the lattice picks the path:
-for a model of merges, neighbours are joined in the order of the pieces' scores.
+itself (digits and line ends in many models), so texts are cut there into words.
+The new words of many texts are encoded together: all their substrings are joined
+with the pieces, which gives each word a lattice of what can stand where, and a fold
+over the lattice picks the path.  For a model of merges, that means joining
+neighbours in the order of the pieces' scores.
+
+Each task does this for its own texts and keeps the words it has seen, so nothing is
+shuffled.  The models must be of merges with byte pieces for unknown characters.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pandas as pd
-import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from exposure.llm.storage import stored
+from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 # The fold takes time with the square of a word's length, so the few longer words go to the library itself.
 LONGEST_WORD = 40
+# Texts and words are taken in portions of about so many characters, which bounds the memory of a task.
+TEXT_PORTION, WORD_PORTION = 2_000_000, 100_000
+CHARACTER_BITS = 21
+
+
+class PieceEncoder:
+    """Piece ids of texts.  The ids of each word are kept; the store starts anew when it holds ``most`` words."""
+
+    def __init__(self, model: bytes, most: int = 500_000) -> None:
+        self.library = library = SentencePieceProcessor(model_proto=model)
+        self.most = most
+        self.known: dict[str, bytes] = {}
+        self.first_byte = library.piece_to_id("<0x00>")
+        ids = [i for i in range(library.get_piece_size()) if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i))]
+        ids.sort(key=lambda i: (-library.get_score(i), i))
+        pieces = {library.id_to_piece(i): rank for rank, i in enumerate(ids)}
+        self.none, self.longest = len(pieces), max(map(len, pieces))
+        self.ids = np.array([*ids, -1], np.int32)
+
+        # The table of pieces, one row per beginning of a piece: (shorter beginning, next character) and the rank if it is a whole piece.
+        beginnings = sorted({piece[:n] for piece in pieces for n in range(1, len(piece) + 1)})
+        number = {"": 0, **{b: n for n, b in enumerate(beginnings, 1)}}
+        keys = np.array([(number[b[:-1]] << CHARACTER_BITS) + ord(b[-1]) for b in beginnings])
+        order = np.argsort(keys)
+        self.keys, self.numbers = np.append(keys[order], np.iinfo(np.int64).max), order + 1
+        self.ranks = np.array([self.none, *(pieces.get(b, self.none) for b in beginnings)], np.int32)
+
+        joining = "".join(map(re.escape, sorted(set().union(*(p for p in pieces if len(p) > 1)) - {SPACE})))
+        self.word = re.compile(f"{SPACE}*[{joining}]+|{SPACE}+|[^{SPACE}{joining}]{{1,3}}")
+
+    def lattice(self, letters: np.ndarray) -> np.ndarray:
+        """For words of one length, given as rows of characters: the rank of the piece at each (word, start, size), or ``none``."""
+        count, length = letters.shape
+        most = min(length, self.longest)
+        ranks = np.full((count, length, most + 2), self.none, np.int32)
+        word, start = (places.ravel() for places in np.indices(letters.shape))
+        beginning = np.zeros(letters.size, np.int64)
+        for size in range(1, most + 1):
+            inside = start + size <= length
+            word, start, beginning = word[inside], start[inside], beginning[inside]
+            wanted = (beginning << CHARACTER_BITS) + letters[word, start + size - 1]
+            place = np.searchsorted(self.keys, wanted)
+            found = self.keys[place] == wanted
+            word, start, beginning = word[found], start[found], self.numbers[place[found]]
+            ranks[word, start, size] = self.ranks[beginning]
+        return ranks
+
+    def paths(self, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Join the neighbours whose piece ranks first, leftmost of equals, until none is left to join.
+
+        Gives the words with equally many pieces together: their rows, where their pieces start, and the ids (-1: no piece).
+        """
+        count, length, sizes = ranks.shape
+        rows, cuts = np.arange(count), np.tile(np.arange(length + 1), (count, 1))
+
+        def rank(step: int) -> np.ndarray:
+            return ranks[rows[:, None], cuts[:, :-step], np.minimum(cuts[:, step:] - cuts[:, :-step], sizes - 1)]
+
+        while len(rows):
+            joined = rank(2) if cuts.shape[1] > 2 else np.full((len(rows), 1), self.none)
+            best = joined.argmin(axis=1)
+            more = joined[np.arange(len(rows)), best] < self.none
+            yield rows[~more], cuts[~more, :-1], self.ids[rank(1)[~more]]
+            kept = np.arange(cuts.shape[1]) != best[more, None] + 1
+            rows, cuts = rows[more], cuts[more][kept].reshape(-1, cuts.shape[1] - 1)
+
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of words of one length."""
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(len(words), -1).astype(np.int64)
+        for rows, starts, ids in self.paths(self.lattice(letters)):
+            data, width = ids.tobytes(), ids.shape[1] * 4
+            self.known.update((words[row], data[n * width : (n + 1) * width]) for n, row in enumerate(rows.tolist()))
+            for n in np.flatnonzero((ids < 0).any(axis=1)).tolist():
+                word = words[rows[n]]
+                spelled = [[i] if i >= 0 else [self.first_byte + b for b in word[at].encode()] for i, at in zip(ids[n].tolist(), starts[n].tolist())]
+                self.known[word] = np.array(sum(spelled, []), np.int32).tobytes()
+
+    def _learn_long(self, word: str) -> None:
+        # The library puts a space before every text; a line end keeps it apart from a word without one.
+        ids = self.library.encode(word[1:]) if word[0] == SPACE else self.library.encode("\n" + word)[2:]
+        self.known[word] = np.array(ids, np.int32).tobytes()
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text; none for an empty one."""
+        words = [self.word.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        new = set().union(*words) - self.known.keys()
+        if len(self.known) + len(new) > self.most:
+            self.known.clear()
+            new = set().union(*words)
+        by_length: dict[int, list[str]] = {}
+        for word in new:
+            by_length.setdefault(len(word), []).append(word)
+        for length, alike in by_length.items():
+            if length > LONGEST_WORD:
+                for word in alike:
+                    self._learn_long(word)
+            else:
+                step = WORD_PORTION // length
+                for n in range(0, len(alike), step):
+                    self._learn(alike[n : n + step])
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in words]
+
+
+@lru_cache(maxsize=1)
+def encoder(model: bytes) -> PieceEncoder:
+    """The encoder of a model, kept between the tasks of a Python worker."""
+    return PieceEncoder(model)
 
 
-def piece_table(spark: SparkSession, model: bytes) -> DataFrame:
-    """``id``, ``piece``, ``value`` (rank by score, then id, in one number) and ``bytes`` (in hex) of every piece."""
-    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    ids = range(processor.get_piece_size())
-    order = {i: n for n, i in enumerate(sorted(ids, key=lambda i: (-processor.get_score(i), i)))}
-    rows = []
-    for i in ids:
-        piece = processor.id_to_piece(i)
-        special = processor.is_control(i) or processor.is_unknown(i)
-        byte = piece[3:5] if processor.is_byte(i) else None
-        shown = "" if special else byte or piece.replace(SPACE, " ").encode().hex()
-        rows.append((i, None if special or byte else piece, (order[i] << 32) + i, shown))
-    return spark.createDataFrame(rows, "id int, piece string, value long, bytes string")
-
-
-def joining_characters(model: bytes) -> str:
-    """The characters that occur in pieces of two or more characters, as a character class of a regular expression."""
-    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    ids = [i for i in range(processor.get_piece_size()) if not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i))]
-    found = set().union(*(piece for piece in map(processor.id_to_piece, ids) if len(piece) > 1)) - {SPACE}
-    return "[" + "".join(rf"\x{{{ord(c):x}}}" for c in sorted(found)) + "]"
-
-
-def words_of(text: Column, joining: str) -> Column:
-    """The words of a text, each with the spaces before it written as ``SPACE``; none for null and empty texts.
-
-    A word is a run of ``joining`` characters, or up to three others, which no piece joins to anything.
-    """
-    whole = F.when(F.length(text) > 0, F.concat(F.lit(SPACE), F.translate(text, " ", SPACE))).otherwise("")
-    return F.regexp_extract_all(whole, F.lit(f"{SPACE}*+{joining}++|{SPACE}++|(?:(?!{joining})[^{SPACE}]){{1,3}}"), F.lit(0))
-
-
-def _path(word: Column, lattice: Column, first_byte: int) -> Column:
-    """The ids of a word: join the neighbours whose piece ranks first, leftmost of equals, until none is left to join."""
-    none = F.lit(2**62)
-
-    def value(start: Column, end: Column) -> Column:
-        return F.coalesce(F.try_element_at(lattice, start * 1000 + end), none)
-
-    def join(cuts: Column, _: Column) -> Column:
-        pairs = F.transform(
-            F.sequence(F.lit(0), F.size(cuts) - 3), lambda i: F.struct(value(cuts[i], cuts[i + 2]).alias("value"), (i + 1).alias("cut"))
-        )
-        return F.when(F.size(cuts) < 3, cuts).otherwise(
-            F.transform(
-                F.array(F.array_min(pairs)),
-                lambda best: F.when(best["value"] == none, cuts).otherwise(F.filter(cuts, lambda c, i: i != best["cut"])),
-            )[0]
-        )
-
-    def ids(cuts: Column) -> Column:
-        def of(start: Column, i: Column) -> Column:
-            written = F.substr(word, start + 1, cuts[i + 1] - start)
-            spelled = F.transform(
-                F.sequence(F.lit(1), F.octet_length(written)),
-                lambda k: F.conv(F.substr(F.hex(F.encode(written, "UTF-8")), k * 2 - 1, F.lit(2)), 16, 10).cast("int") + first_byte,
-            )
-            known = value(start, cuts[i + 1])
-            return F.when(known == none, spelled).otherwise(F.array((known % 2**32).cast("int")))
-
-        return F.flatten(F.transform(F.slice(cuts, 1, F.size(cuts) - 1), of))
-
-    return F.aggregate(F.sequence(F.lit(1), F.length(word)), F.sequence(F.lit(0), F.length(word)), join, ids)
-
-
-def encode_words(words: DataFrame, model: bytes) -> DataFrame:
-    """``word`` and ``ids`` of every different word in column ``word``."""
-    pieces = stored(piece_table(words.sparkSession, model))
-    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    longest, first_byte = max(len(processor.id_to_piece(i)) for i in range(processor.get_piece_size())), processor.piece_to_id("<0x00>")
-    distinct = stored(words.select("word").distinct())
-    short = distinct.where(F.length("word") <= LONGEST_WORD)
-    spans = F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), F.length("word") - 1),
-            lambda start: F.transform(
-                F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - start)),
-                lambda size: F.struct((start * 1000 + start + size).alias("span"), F.substr(F.col("word"), start + 1, size).alias("piece")),
-            ),
-        )
-    )
-    edges = short.select("word", F.explode(spans).alias("e")).select("word", "e.span", "e.piece")
-    # The first substring stays even if it is no piece, so that every word keeps a row.
-    found = edges.join(F.broadcast(pieces.where("piece is not null").select("piece", "value")), "piece", "left").where(
-        F.col("value").isNotNull() | (F.col("span") == 1)
-    )
-    entries = F.collect_list(F.when(F.col("value").isNotNull(), F.struct("span", "value")))
-    lattices = found.groupBy("word").agg(F.map_from_entries(entries).alias("lattice"))
+def encode(texts: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
+    """Every row of ``texts`` with the ``piece_ids`` of its whole text instead of the text; none for null and empty texts."""
 
     @F.pandas_udf("array<int>")
-    def by_library(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = sentencepiece.SentencePieceProcessor(model_proto=model)
+    def ids_of(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        own = encoder(model)
         for part in parts:
-            # The library puts a space before every text; a line end keeps it apart from a word without one.
-            yield pd.Series([own.encode(w[1:]) if w[0] == SPACE else own.encode("\n" + w)[2:] for w in part], dtype=object)
+            part = part.fillna("")
+            portions = part.groupby(part.str.len().cumsum() // TEXT_PORTION)
+            yield pd.Series([ids for _, some in portions for ids in own.encode(some.tolist())], dtype=object)
 
-    long = distinct.where(F.length("word") > LONGEST_WORD).select("word", by_library("word").alias("ids"))
-    return stored(lattices.select("word", _path(F.col("word"), F.col("lattice"), first_byte).alias("ids")).union(long))
-
-
-def encode(texts: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
-    """Every row of ``texts`` with the ``piece_ids`` of its whole text instead of the text; none for null and empty texts."""
-    rows = stored(texts.withColumn("_row", F.monotonically_increasing_id()))
-    words = rows.select("_row", F.posexplode(words_of(F.col(text_col), joining_characters(model))).alias("place", "word"))
-    coded = words.join(encode_words(words, model), "word")
-    joined = coded.groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("parts"))
-    whole = F.coalesce(F.flatten(F.transform("parts", lambda p: p["ids"])), F.array().cast("array<int>"))
-    return rows.drop(text_col).join(joined, "_row", "left").withColumn("piece_ids", whole).drop("_row", "parts")
+    return texts.withColumn("piece_ids", ids_of(text_col)).drop(text_col)
 
 
 def decode(coded: DataFrame, model: bytes, ids_col: str = "piece_ids") -> DataFrame:
-    """Every row of ``coded`` with the ``text`` that its ids stand for; control pieces give nothing."""
-    table = piece_table(coded.sparkSession, model).agg(F.array_sort(F.collect_list(F.struct("id", "bytes"))).alias("_pieces"))
-    spelled = F.array_join(F.transform(ids_col, lambda i: F.col("_pieces")[i]["bytes"]), "")
-    text = F.decode(F.unhex(spelled), "UTF-8")
-    return coded.crossJoin(F.broadcast(table)).withColumn("text", F.coalesce(F.substr(text, F.lit(2)), F.lit(""))).drop("_pieces")
+    """Every row of ``coded`` with the ``text`` that its ids stand for; control pieces and null give nothing."""
+
+    @F.pandas_udf("string")
+    def text_of(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        library = encoder(model).library
+        spelled = [
+            b"" if library.is_control(i) or library.is_unknown(i)
+            else bytes([int(piece[3:5], 16)]) if library.is_byte(i)
+            else piece.replace(SPACE, " ").encode()
+            for i, piece in enumerate(map(library.id_to_piece, range(library.get_piece_size())))
+        ]
+        for part in parts:
+            yield pd.Series([b"".join([spelled[i] for i in ids]).decode(errors="replace")[1:] if ids is not None else "" for ids in part], dtype=object)
+
+    return coded.withColumn("text", text_of(ids_col))
