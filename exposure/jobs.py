@@ -368,6 +368,11 @@ def premium_reconciliation(spark: SparkSession, folder: str, as_of: AsOf = None)
     return accounts.premium_reconciliation(_open(spark, folder), resolve_as_of(spark, as_of))
 
 
+def earned_premium_by_month(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Booked premium by the month and product in which it is earned."""
+    return premium.earned_premium_by_month(_open(spark, folder), resolve_as_of(spark, as_of))
+
+
 def renewal_retention_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Expiring and renewed policies per month and product."""
     return policies.renewal_retention_by_month(_open(spark, folder))

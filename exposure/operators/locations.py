@@ -62,26 +62,33 @@ def located_locations(src: Sources) -> DataFrame:
     return src.risk_locations.join(policies, "policy_id", "left_semi")
 
 
+def policy_sites(src: Sources, as_of: dt.date) -> DataFrame:
+    """Policies with their active locations: ``policy_id``, ``policy_number``, ``location_id``, ``location_number``."""
+    return active_locations(src, as_of).join(src.policies.select("policy_id", "policy_number"), "policy_id")
+
+
+def policies_without_locations(src: Sources) -> DataFrame:
+    """``policy_id`` and ``policy_number`` of policies that never had a location."""
+    policies = src.policies.select("policy_id", "policy_number")
+    return policies.join(src.risk_locations.select("policy_id"), "policy_id", "left_anti")
+
+
+def with_address(src: Sources, sites: DataFrame) -> DataFrame:
+    """``sites`` with each of their addresses; empty columns where there is none."""
+    return sites.join(src.addresses.select(F.col("parent_id").alias("location_id"), *SITE_COLUMNS), "location_id", "left")
+
+
 def spine_rows(src: Sources, as_of: dt.date) -> DataFrame:
     """Policies with their active locations, addresses and buildings, not yet deduplicated.
 
-    Locations are filtered before the address and building joins, so removed
-    sites never reach those joins.  A policy that has no location at all
-    keeps one row with null location columns; a policy whose locations are
-    all removed has none.  The result carries ``policy_id`` for
-    policy-level gates.
+    Locations meet their policy first, while their rows are narrow, so neither
+    removed sites nor those of unknown policies reach the address and building
+    joins.  A policy that has no location at all keeps one row with null
+    location columns; a policy whose locations are all removed has none.
     """
-    policies = src.policies.select("policy_id", "policy_number")
-    active = active_locations(src, as_of)
-    addresses = src.addresses.select(F.col("parent_id").alias("location_id"), *SITE_COLUMNS)
     buildings = src.buildings.select("location_id", *BUILDING_COLUMNS)
-    sited = (
-        active.join(addresses, "location_id", "left")
-        .join(buildings, "location_id", "left")
-        .join(policies, "policy_id")
-    )
-    bare = policies.join(src.risk_locations.select("policy_id"), "policy_id", "left_anti")
-    return sited.unionByName(bare, allowMissingColumns=True)
+    sited = with_address(src, policy_sites(src, as_of)).join(buildings, "location_id", "left")
+    return sited.unionByName(policies_without_locations(src), allowMissingColumns=True)
 
 
 def location_spine(src: Sources, as_of: dt.date) -> DataFrame:

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from exposure.functions.columns import MONEY_SUM, cutoff, label_in, month_start, norm, policy_key
-from exposure.rules import DEFAULT_RULES, Rules
+from exposure.rules import DEFAULT_RULES, DIVISION_SET, Rules
 from exposure.sources.tables import Sources
 
 
@@ -147,3 +147,55 @@ def normalized_ledger(src: Sources) -> DataFrame:
         "amount",
         month_start("booked_at").alias("booking_month"),
     )
+
+
+def earned_premium_by_month(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Booked premium by the month and product in which it is earned, past or still to come.
+
+    An entry belongs to the policy of its number that started last when it was
+    booked, or to the first one if none had started, and is earned evenly over
+    that policy's days.  Premium without a policy that has a valid term keeps a
+    row without month and product, so the rows add up to the booked premium.
+
+    Entries and policies are first reduced to one row per number and day, so
+    the join of a very busy number stays as small as the calendar.
+    """
+    booked = (
+        booked_ledger_entries(src, as_of, rules)
+        .filter(label_in("amount_type", [rules.premium_type]) & F.col("amount").isNotNull())
+        .groupBy("policy_key", F.to_date("booked_at").alias("booked_on"))
+        .agg(F.sum("amount").alias("amount"))
+    )
+    start, end = F.to_date("effective_date"), F.to_date("expiration_date")
+    by_start = Window.partitionBy("policy_key").orderBy("starts_on")
+    terms = (
+        src.policies.filter(start <= end)
+        .groupBy(policy_key().alias("policy_key"), start.alias("starts_on"))
+        .agg(F.min(F.struct("policy_id", end.alias("ends_on"), "division_id")).alias("policy"))
+        .select(
+            "policy_key",
+            "starts_on",
+            "policy.ends_on",
+            "policy.division_id",
+            F.lag("starts_on").over(by_start).isNull().alias("is_first"),
+            F.lead("starts_on").over(by_start).alias("next_start"),
+        )
+    )
+    belongs = (F.col("is_first") | (F.col("booked_on") >= F.col("starts_on"))) & (
+        F.col("next_start").isNull() | (F.col("booked_on") < F.col("next_start"))
+    )
+    divisions = src.lookup(DIVISION_SET, "description").select(F.col("code").alias("division_id"), F.col("description").alias("product"))
+    per_term = (
+        booked.join(terms.withColumnRenamed("policy_key", "term_key"), (F.col("policy_key") == F.col("term_key")) & belongs, "left")
+        .groupBy("division_id", "starts_on", "ends_on")
+        .agg(F.sum("amount").cast("double").alias("amount"))
+        .join(divisions, "division_id", "left")
+    )
+    months = F.expr("sequence(trunc(starts_on, 'MM'), ends_on, interval 1 month)")
+    days = F.date_diff(F.least("ends_on", F.last_day("month")), F.greatest("starts_on", "month")) + 1
+    part = F.coalesce(days / (F.date_diff("ends_on", "starts_on") + 1), F.lit(1.0))
+    return (
+        per_term.withColumn("month", F.explode_outer(months))
+        .groupBy("month", "product")
+        .agg(F.sum(F.col("amount") * part).alias("earned_premium"))
+    )

@@ -62,6 +62,8 @@ from exposure.operators.locations import (
     is_active,
     occupancy_type,
     peril_columns,
+    policies_without_locations,
+    policy_sites,
 )
 from exposure.operators.premium import policy_premium
 from exposure.operators.skew import HOT_FLAG, hot_keys, salted_join, sites_per_policy, skew_settings
@@ -378,11 +380,8 @@ def rate_sheet(
 
 def in_force_location_premium(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Insured locations at ``as_of`` with each policy's term and gross and net premium."""
-    from exposure.operators.locations import spine_rows
-
-    spine = spine_rows(src, as_of).select("policy_number", "location_number", "location_id").withColumn(
-        "policy_key", norm("policy_number")
-    )
+    sites = policy_sites(src, as_of).unionByName(policies_without_locations(src), allowMissingColumns=True)
+    spine = sites.drop("policy_id").withColumn("policy_key", norm("policy_number"))
     header = (
         policy_header(src, rules)
         .filter(in_force_and_rated(as_of, rules))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from exposure.functions.columns import MONEY_SUM, TOTAL, policy_key
 from exposure.operators.coverage import policy_header
-from exposure.operators.locations import active_locations, location_spine
+from exposure.operators.locations import active_locations, policy_sites, with_address
 from exposure.operators.policies import term_contains
 from exposure.operators.premium import policy_premium
 from exposure.operators.skew import salted_join, skew_settings
@@ -111,8 +111,7 @@ def contents_value_quantiles(src: Sources, as_of: dt.date, rules: Rules = DEFAUL
 def approx_distinct_locations_by_state(src: Sources, as_of: dt.date) -> DataFrame:
     """Approximate count of distinct active insured locations per country and state."""
     return (
-        location_spine(src, as_of)
-        .filter(F.col("location_id").isNotNull())
+        with_address(src, policy_sites(src, as_of))
         .groupBy("country_code", "state")
         .agg(F.approx_count_distinct("location_id", DISTINCT_RSD).cast("double").alias("approx_locations"))
     )
@@ -133,7 +132,7 @@ def underwriter_book(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES)
         src.policies.select("policy_id", policy_key().alias("policy_key")), "policy_id"
     )
     threshold, buckets = skew_settings(src.spark)
-    site_keys = located.select("policy_key", "location_id").distinct()
+    site_keys = located.select("policy_key", "location_id")
     if threshold > 0:
         hot = hot_policy_keys(src, as_of, threshold)
         book_sites = salted_join(site_keys, keys, ["policy_key"], hot, "location_id", buckets)
