@@ -368,6 +368,11 @@ def premium_reconciliation(spark: SparkSession, folder: str, as_of: AsOf = None)
     return accounts.premium_reconciliation(_open(spark, folder), resolve_as_of(spark, as_of))
 
 
+def peril_loss_scenario(spark: SparkSession, folder: str, as_of: AsOf = None, damage_ratio: float = 1.0) -> DataFrame:
+    """What the insurer pays if one peril damages every insured location of a state."""
+    return reports.peril_loss_scenario(_open(spark, folder), resolve_as_of(spark, as_of), damage_ratio)
+
+
 def earned_premium_by_month(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """Booked premium by the month and product in which it is earned."""
     return premium.earned_premium_by_month(_open(spark, folder), resolve_as_of(spark, as_of))

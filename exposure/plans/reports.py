@@ -59,6 +59,70 @@ def peril_accumulation_by_state(src: Sources, as_of: dt.date, rules: Rules = DEF
     )
 
 
+def peril_loss_scenario(
+    src: Sources, as_of: dt.date, damage_ratio: float = 1.0, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """What the insurer pays if an earthquake, windstorm or flood damages every insured location of a state.
+
+    Each location loses ``damage_ratio`` of its contents, up to its own limit for
+    the peril.  Per policy number, the losses in the state are added, the peril's
+    deductible (the policy's own where it has none) and the excess come off, and of
+    what is left the insurer pays its share, up to the policy limit.  Terms that the
+    sheet leaves empty don't bind, and a share of 0 (no full quota given) counts as
+    the whole.  Where a number has several header lines, the widest cover holds.
+    """
+    if not 0 < damage_ratio <= 1:
+        raise ValueError(f"damage_ratio must be above 0 and at most 1, not {damage_ratio}")
+
+    def amount(column: str):
+        return F.when(F.col(column) < 0, 0.0).otherwise(F.col(column).cast("double"))
+
+    place = ["country_code", "state"]
+    perils = ("eq", "ws", "flood")
+    share = F.when(F.col("part_of_limit") > 0, F.least(F.col("part_of_limit").cast("double") / 100, F.lit(1.0))).otherwise(1.0)
+    terms = {
+        "policy_limit": F.max(F.coalesce(amount("policy_limit"), F.lit(float("inf")))),
+        "excess": F.min(F.coalesce(amount("excess"), F.lit(0.0))),
+        "share": F.max(share),
+        **{f"{p}_deductible": F.min(F.coalesce(amount(f"{p}_deductible"), amount("policy_deductible"), F.lit(0.0))) for p in perils},
+    }
+    locations = (
+        _sheet(src, as_of, rules)
+        .filter(F.col("location_id").isNotNull())
+        .groupBy(*place, "location_id")
+        .agg(
+            F.min(policy_key()).alias("policy_key"),
+            (F.coalesce(F.max(amount("contents")), F.lit(0.0)) * damage_ratio).alias("loss"),
+            *[F.max(amount(f"{p}_limit")).alias(f"{p}_limit") for p in perils],
+            *[term.alias(name) for name, term in terms.items()],
+        )
+    )
+    per_peril = F.explode(
+        F.array(*[F.struct(F.lit(p).alias("peril"), F.col(f"{p}_limit").alias("limit"), F.col(f"{p}_deductible").alias("deductible")) for p in perils])
+    )
+    policies = (
+        locations.withColumn("p", per_peril)
+        .groupBy("p.peril", *place, "policy_key")
+        .agg(
+            F.count(F.lit(1)).alias("locations"),
+            F.sum("loss").alias("loss"),
+            # least() passes over a missing limit.
+            F.sum(F.least("loss", "p.limit")).alias("covered"),
+            F.min("p.deductible").alias("deductible"),
+            F.min("excess").alias("excess"),
+            F.max("share").alias("share"),
+            F.max("policy_limit").alias("policy_limit"),
+        )
+    )
+    above = F.greatest(F.col("covered") - F.col("deductible") - F.col("excess"), F.lit(0.0))
+    paid = F.least(above * F.col("share"), F.col("policy_limit"))
+    return policies.groupBy("peril", *place).agg(
+        F.sum("locations").alias("locations"),
+        F.sum("loss").alias("ground_up_loss"),
+        F.least(F.sum(paid), F.sum("loss")).alias("insured_loss"),
+    )
+
+
 def exposure_by_construction_occupancy(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """In-force locations and contents per construction and occupancy class."""
     group = ["construction_type", "occupancy_type"]

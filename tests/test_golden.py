@@ -5,6 +5,7 @@ below are made up for the test; the expected row was worked out by hand.
 """
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -12,7 +13,9 @@ import pytest
 from builders import d, money, sources_from_rows
 from exposure.operators.locations import flood_limit_total
 from exposure.plans.rate_sheet import SHEET_COLUMNS, rate_sheet
+from exposure.plans.reports import peril_loss_scenario
 from exposure.rules import Rules
+from exposure.sources.tables import read_sources
 
 AS_OF = dt.date(2016, 3, 1)
 
@@ -289,3 +292,30 @@ def test_unknown_deductible_labels_are_reported(spark):
     rows = {r.label: (r.deductibles, r.coverage_parts, r.total_amount)
             for r in deductible_label_audit(sources_from_rows(spark, tables)).collect()}
     assert rows == {"flood deductible": (2, 1, Decimal("15.0000")), None: (1, 1, Decimal("1.0000"))}
+
+
+def test_loss_scenario_applies_the_terms_of_the_policy_once(spark):
+    tables = base_tables()
+    # A second site in the same state, without any limit of its own.
+    tables["risk_locations"].append((13, 1, 3, None))
+    tables["addresses"].append((13, "2 Main St", None, "Tampa", "FL", "33601", "US"))
+    tables["location_properties"].append((13, 10, "400000"))
+    src = sources_from_rows(spark, tables)
+
+    def losses(ratio):
+        return {r.peril: (r.country_code, r.state, r.locations, r.ground_up_loss, r.insured_loss) for r in peril_loss_scenario(src, AS_OF, ratio).collect()}
+
+    # A quarter of: what the sites lose within their limits, less one deductible.  The first site holds 900,000, the greatest value by text.
+    assert losses(1.0) == {
+        "eq": ("US", "FL", 2, 1_300_000, (250_000 + 400_000 - 10_000) / 4),
+        "ws": ("US", "FL", 2, 1_300_000, (1_300_000 - 2_501) / 4),
+        "flood": ("US", "FL", 2, 1_300_000, (100_000 + 400_000 - 7_500) / 4),
+    }
+    assert losses(0.001)["eq"][3:] == (1_300, 0)
+
+
+def test_loss_scenario_stays_within_the_loss_and_grows_with_damage(spark, data_root):
+    src = read_sources(spark, os.path.join(data_root, "odd"))
+    half, full = ({(r.peril, r.country_code, r.state): r for r in peril_loss_scenario(src, dt.date(2026, 1, 1), x).collect()} for x in (0.5, 1.0))
+    assert half.keys() == full.keys() and full
+    assert all(0 <= half[k].insured_loss <= full[k].insured_loss <= full[k].ground_up_loss for k in full)
