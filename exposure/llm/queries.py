@@ -13,10 +13,10 @@ from exposure.llm.language import language_of, learn_profiles
 from exposure.llm.packing import pack
 from exposure.llm.personal_data import FORMS, personal_data
 from exposure.llm.quality import learn_quality, quality_of
-from exposure.llm.resharding import reshard
+from exposure.llm.resharding import reshard, rewrite_shards
 from exposure.llm.sentence_pieces import encode
 from exposure.llm.simhash import near_duplicates
-from exposure.llm.storage import read_table, stored
+from exposure.llm.storage import new_folder, read_table
 from exposure.llm.vector_search import top_k, usable
 
 
@@ -86,14 +86,17 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def resharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of 16 hashed shards moved to 24 shards of near equal size in bytes.
 
+    The changed shards are written to the shared work folder with all columns of the
+    documents, and the sizes and checksums are those of the texts read back from there.
     A document takes its text's bytes and 8 more.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     size, check = F.octet_length(text) + F.lit(8).cast("long"), F.crc32(text.cast("binary"))
-    rows = stored(read_table(spark, folder, "documents").select("doc_id", size.alias("size"), check.alias("text_crc32")))
-    old = F.pmod(F.xxhash64("doc_id"), F.lit(16))
-    placed = reshard(rows, old, F.col("size"), F.struct("doc_id", "text_crc32", "size"), shards=24)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    documents = read_table(spark, folder, "documents").withColumn("old_shard", F.pmod(F.xxhash64("doc_id"), F.lit(16)).cast("int"))
+    key = F.struct("doc_id", check.alias("text_crc32"), size.alias("size"))
+    placed = rewrite_shards(reshard(documents, F.col("old_shard"), size, key, shards=24), "old_shard", new_folder(spark))
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", size.alias("size"), check.alias("text_crc32"), law, "shard", "slot", grown)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

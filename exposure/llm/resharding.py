@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCKS = 4096
+# A file of a shard holds about so much, so that a task that gets several files still fits in little memory.
+FILE_BYTES = 16 << 20
 
 
 def cheapest_flow(supply: np.ndarray, capacity: np.ndarray, cost: np.ndarray) -> np.ndarray:
@@ -92,26 +94,39 @@ def reshard(rows: DataFrame, old_shard: Column, size: Column, key: Column, shard
     blocks = placed.groupBy("_old", "_block").agg(F.sum(size).alias("size"), F.count("*").alias("n")).toPandas()
     blocks = blocks.sort_values(["_old", "_block"]).reset_index(drop=True)
     blocks["_to"] = assign_blocks(blocks["_old"].to_numpy(np.int64), blocks["size"].to_numpy(np.int64), shards)
-    blocks["_first"] = blocks.groupby("_to")["n"].cumsum() - blocks["n"]
+    by_shard = blocks.groupby("_to")
+    blocks["_file"] = (by_shard["size"].cumsum() - blocks["size"]) // FILE_BYTES
+    blocks["_first"] = by_shard["n"].cumsum() - blocks["n"]
+    blocks["_first"] = blocks.groupby(["_to", "_file"])["_first"].transform("min")
     plan = rows.sparkSession.createDataFrame(
-        blocks[["_old", "_block", "_to", "_first"]].to_numpy(np.int64).tolist(), "_old int, _block int, _to int, _first long"
+        blocks[["_old", "_block", "_to", "_file", "_first"]].to_numpy(np.int64).tolist(), "_old int, _block int, _to int, _file int, _first long"
     )
-    within = F.row_number().over(Window.partitionBy("_old", "_block").orderBy(key)) - 1
+    # The rows are dealt out once, by the file that they go to.
+    within = F.row_number().over(Window.partitionBy("_to", "_file").orderBy(key)) - 1
     return (
-        placed.withColumn("_place", within)
-        .join(F.broadcast(plan), ["_old", "_block"])
+        placed.join(F.broadcast(plan), ["_old", "_block"])
+        .withColumn("_place", within)
         .withColumns({"shard": F.col("_to"), "slot": F.col("_first") + F.col("_place")})
-        .drop("_old", "_block", "_place", "_to", "_first")
+        .drop("_old", "_block", "_place", "_to", "_file", "_first")
     )
 
 
 def write_changed_shards(resharded: DataFrame, old_shard: str, folder: str) -> list[int]:
-    """Write the rows of every shard that gained or lost rows to ``folder``, one sub-folder a shard.
+    """Write the rows of every shard that gained or lost rows to ``folder``, one sub-folder a shard, without ``old_shard``.
 
     Returns the shards left out: their old files hold the same rows and stay valid.
+    Takes the rows as ``reshard`` deals them out, so that a task writes few files.
     """
-    moved = resharded.where(F.col("shard") != F.col(old_shard))
-    changed = {r[0] for c in ("shard", old_shard) for r in moved.select(c).distinct().collect()}
-    present = {r[0] for r in resharded.select("shard").distinct().collect()}
-    resharded.where(F.col("shard").isin(*changed)).repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
-    return sorted(present - changed)
+    moves = [tuple(r) for r in resharded.select(old_shard, "shard").distinct().collect()]
+    changed = {shard for old, new in moves if old != new for shard in (old, new)}
+    rows = resharded.where(F.col("shard").isin(*changed)).drop(old_shard)
+    rows.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    return sorted({new for _, new in moves} - changed)
+
+
+def rewrite_shards(resharded: DataFrame, old_shard: str, folder: str) -> DataFrame:
+    """All rows in their new shards: those of changed shards from the files written to ``folder``, the others from where they were."""
+    unchanged = write_changed_shards(resharded, old_shard, folder)
+    rows = resharded.drop(old_shard)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    return written.union(rows.where(F.col("shard").isin(*unchanged))) if unchanged else written

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from exposure.session import work_folder
 
 
+def new_folder(spark: SparkSession) -> str:
+    """The path of a folder, not yet made, in the shared work folder."""
+    return f"{work_folder(spark)}/exposure-llm/{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
@@ -16,7 +21,7 @@ def stored(df: DataFrame) -> DataFrame:
     the rereading of some files and not the work that led to them.
     """
     spark = df.sparkSession
-    path = f"{work_folder(spark)}/exposure-llm/{uuid.uuid4().hex}"
+    path = new_folder(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

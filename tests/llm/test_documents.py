@@ -1,5 +1,6 @@
 """Operators on documents, against brute force and on odd rows.  All texts and personal data here are made up."""
 
+import glob
 import re
 import zlib
 
@@ -9,13 +10,15 @@ from pyspark.sql import functions as F
 
 pytest.importorskip("tokenizers")
 
+from exposure.llm import resharding
 from exposure.llm.language import language_of, learn_profiles
 from exposure.llm.packing import Packer, pack
 from exposure.llm.personal_data import personal_data, without_personal_data
 from exposure.llm.quality import fit_trees, learn_quality, quality_of
-from exposure.llm.queries import word_tokenizer
-from exposure.llm.resharding import cheapest_flow, reshard
+from exposure.llm.queries import resharded_documents, word_tokenizer
+from exposure.llm.resharding import cheapest_flow, reshard, rewrite_shards
 from exposure.llm.simhash import fingerprint, near_duplicates, without_near_duplicates
+from exposure.session import work_folder
 
 ODD = [None, "", " \n\t ", "word", "é😀 ẞ", "x" * 50_000, "a b " * 20_000]
 
@@ -149,3 +152,29 @@ def test_resharding_evens_out(spark):
     assert len(placed) == 3000 and sizes.max() - sizes.min() <= 8
     assert all(sorted(own["slot"]) == list(range(len(own))) for _, own in placed.groupby("shard"))
     assert reshard(rows.limit(0), F.col("id") % 4, F.col("size"), F.col("id"), 7).count() == 0
+
+
+def test_large_shards_have_several_files_and_gapless_slots(spark, monkeypatch):
+    monkeypatch.setattr(resharding, "FILE_BYTES", 5000)
+    placed = reshard(spark.range(3000), F.col("id") % 4, F.lit(10), F.col("id"), 3).toPandas()
+    assert all(sorted(own["slot"]) == list(range(1000)) for _, own in placed.groupby("shard"))
+
+
+def test_resharded_documents_are_written_to_their_shards(spark, tmp_path):
+    texts = [*ODD[:5], *[f"text {i} " * (i % 50) for i in range(800)]]
+    documents(spark, texts, lang=["en"] * len(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    shards = f"{work_folder(spark)}/exposure-llm/*/shard=*"
+    before = set(glob.glob(shards))
+    rows = {r.doc_id: r for r in resharded_documents(spark, str(tmp_path)).collect()}
+    (folder,) = {path.rpartition("/")[0] for path in set(glob.glob(shards)) - before}
+    written = spark.read.parquet(folder).collect()
+    assert len(written) == len(texts) and all((r.text, r.lang) == (texts[r.doc_id], "en") for r in written)
+    assert all((r.shard, r.slot) == (rows[r.doc_id].shard, rows[r.doc_id].slot) for r in written)
+    assert all(rows[i].text_crc32 == zlib.crc32((t or "").encode()) for i, t in enumerate(texts))
+
+
+def test_only_changed_shards_are_written(spark, tmp_path):
+    rows = [("a", 0, 0, 0), ("b", 1, 1, 0), ("c", 1, 2, 0), ("d", 0, 0, 1)]
+    found = rewrite_shards(spark.createDataFrame(rows, "text string, old int, shard int, slot long"), "old", f"{tmp_path}/new")
+    assert sorted(map(tuple, found.collect())) == [(text, shard, slot) for text, _, shard, slot in rows]
+    assert {r.text for r in spark.read.parquet(f"{tmp_path}/new").collect()} == {"b", "c"}
