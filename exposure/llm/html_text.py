@@ -4,13 +4,18 @@ The pages of a host share a template, so their article sits at the same path of
 and classes.  Every page scores its containers, the scores are summed by host and
 path, and each page is read again at the path that its host voted for.  A page
 without that path uses its own best container.
+
+A class or id such as "sidebar" may name a small part beside the article or describe
+what is around it ("has-sidebar").  The host's pages vote on this too: parts that
+hold most of the prose stay.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -31,7 +36,7 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt s samp small span strike strong sub sup "
     "time tt u var wbr".split()
 )
-# Elements that never belong to the article, and words in a class or id that say the same of others.
+# Elements that never belong to the article, and words in a class or id that say the same of parts with little of the page's prose.
 UNWANTED = frozenset("nav footer aside form button select menu dialog svg canvas object audio video map head".split())
 UNWANTED_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split())
 UNWANTED_WORDS = frozenset(
@@ -58,36 +63,47 @@ def _hidden(attributes: dict[str, str]) -> bool:
 def _unwanted(tag: str, attributes: dict[str, str], depth_in_article: int) -> bool:
     if tag in UNWANTED or (tag == "header" and not depth_in_article):
         return True
-    if _hidden(attributes) or attributes.get("role", "").lower() in UNWANTED_ROLES:
-        return True
+    return _hidden(attributes) or attributes.get("role", "").lower() in UNWANTED_ROLES
+
+
+def _doubtful(tag: str, attributes: dict[str, str]) -> bool:
     if tag in ("body", "html", "main", "article"):
         return False
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
     return any(w.lower() in UNWANTED_WORDS for w in WORD.findall(names))
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
-    """The text blocks outside unwanted parts: the path of containers around each, its text, and the characters in links.
+class Block(NamedTuple):
+    """A text with the path of containers around it, its characters in links, and the doubtful parts that it is in."""
+
+    path: tuple[str, ...]
+    text: str
+    linked: int
+    doubtful: tuple[str, ...]
+
+
+def blocks(page: str) -> Iterator[Block]:
+    """The text blocks outside unwanted parts.
 
     A path names each container by its tag and classes, digits left out, so that the
-    pages of a template agree.  Broken markup is read as browsers do in simple cases:
+    pages of a template agree; a doubtful part is named by its path and id.  Broken markup is read as browsers do in simple cases:
     what is left open ends with its parent.
     """
-    stack: list[tuple[str, str, bool]] = []
+    stack: list[tuple[str, str, bool, str]] = []
     text: list[str] = []
     at, linked, links, dropped, articles = 0, 0, 0, 0, 0
 
-    def flush() -> Iterator[tuple[tuple[str, ...], str, int]]:
+    def flush() -> Iterator[Block]:
         nonlocal linked
         whole = SPACE.sub(" ", html.unescape("".join(text))).strip()
         text.clear()
         if whole:
-            yield tuple(name for _, name, _ in stack), whole, min(linked, len(whole))
+            yield Block(tuple(x[1] for x in stack), whole, min(linked, len(whole)), tuple(x[3] for x in stack if x[3]))
         linked = 0
 
     def pop() -> None:
         nonlocal dropped, articles
-        tag, _, bad = stack.pop()
+        tag, _, bad, _ = stack.pop()
         dropped -= bad
         articles -= tag in ("article", "main")
 
@@ -111,7 +127,7 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
             if tag in INLINE:
                 continue
             yield from flush()
-            if any(open_tag == tag for open_tag, _, _ in stack):
+            if any(x[0] == tag for x in stack):
                 while stack[-1][0] != tag:
                     pop()
                 pop()
@@ -141,7 +157,10 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         attributes = {k.lower(): a or b or c or "" for k, a, b, c in ATTRIBUTE.findall(found[4])} if found[4] else {}
         bad = _unwanted(tag, attributes, articles)
         classes = ".".join(sorted(re.sub(r"\d+", "", attributes.get("class", "")).split()))
-        stack.append((tag, f"{tag}.{classes}" if classes else tag, bad))
+        name, part = f"{tag}.{classes}" if classes else tag, ""
+        if not bad and _doubtful(tag, attributes):
+            part = ">".join([*(x[1] for x in stack), name]) + "#" + re.sub(r"\d+", "", attributes.get("id", ""))
+        stack.append((tag, name, bad, part))
         dropped += bad
         articles += tag in ("article", "main")
     yield from flush()
@@ -151,36 +170,60 @@ CONTAINERS = frozenset("body div section article main center td".split())
 HEADINGS = frozenset(f"h{n}" for n in range(1, 7))
 
 
-def container_scores(found: list[tuple[tuple[str, ...], str, int]]) -> dict[tuple[str, ...], int]:
+def prose(block: Block) -> int:
+    """The characters of a text block if it is prose; less than 0 for link lists."""
+    path, text, linked, _ = block
+    if linked > len(text) / 2:
+        return -len(text)
+    return len(text) * (not path or len(text) >= 25 or text[-1] in ".!?:" or path[-1].split(".")[0] in HEADINGS)
+
+
+def container_scores(found: list[Block]) -> dict[tuple[str, ...], int]:
     """The score of each container path: characters of prose below it, less those of link lists."""
     scores: dict[tuple[str, ...], int] = {}
-    for path, text, linked in found:
-        prose = len(text) >= 25 or text[-1] in ".!?:" or path[-1].split(".")[0] in HEADINGS if path else True
-        value = -len(text) if linked > len(text) / 2 else len(text) * prose
+    for block in found:
+        path, value = block.path, prose(block)
         for depth in range(len(path) + 1):
             if not depth or path[depth - 1].split(".")[0] in CONTAINERS:
                 scores[path[:depth]] = scores.get(path[:depth], 0) + value
     return scores
 
 
+def doubtful_shares(found: list[Block]) -> dict[str, float]:
+    """The share of the page's prose that each doubtful part holds, less its link lists."""
+    held: dict[str, int] = {}
+    for block in found:
+        for part in block.doubtful:
+            held[part] = held.get(part, 0) + prose(block)
+    total = sum(max(prose(block), 0) for block in found) if held else 0
+    return {part: max(n, 0) / max(total, 1) for part, n in held.items()}
+
+
+def without_small_parts(found: list[Block], kept: Collection[str] | None) -> list[Block]:
+    """The blocks outside doubtful parts, except those ``kept``; None keeps the parts that hold most of this page's prose."""
+    if kept is None:
+        kept = {part for part, share in doubtful_shares(found).items() if share > 0.5}
+    return [block for block in found if all(part in kept for part in block.doubtful)]
+
+
 def best_container(scores: dict[tuple[str, ...], int]) -> tuple[str, ...]:
     """The path with the highest score; of equals the innermost, which leaves the least around the article."""
     return max(scores, key=lambda path: (scores[path], len(path), path))
 
 
-def main_text(page: str | None, voted: str | None) -> str:
-    """The text at the path that the host voted for, one line a block.
+def main_text(page: str | None, voted: str | None, kept: Collection[str] | None = None) -> str:
+    """The text at the path that the host voted for, one line a block; ``kept`` are the doubtful parts that the host keeps.
 
     A page that has less than a third of its best container's prose there uses that container.
     """
-    found = list(blocks(page or ""))
+    found = without_small_parts(list(blocks(page or "")), kept)
     if not found:
         return ""
     scores = container_scores(found)
     chosen, own = tuple((voted or "").split(">")), best_container(scores)
     if scores.get(chosen, 0) * 3 < max(scores[own], 1):
         chosen = own
-    return "\n".join(text for path, text, _ in found if path[: len(chosen)] == chosen)
+    return "\n".join(block.text for block in found if block.path[: len(chosen)] == chosen)
 
 
 def host_of(url: Column) -> Column:
@@ -189,28 +232,35 @@ def host_of(url: Column) -> Column:
 
 
 def vote(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
-    """``host`` and the container ``path`` that its pages agree on.
+    """``host``, the container ``path`` that its pages agree on, and the doubtful parts ``kept``.
 
     Each page gives every container its share of the page's best score, so long
-    pages have no more say than short ones.  Votes are summed within each batch first.
+    pages have no more say than short ones.  A doubtful part is kept if it holds more
+    than half of the prose, on average over the pages that have it.  Votes are summed
+    within each batch first.
     """
 
     def votes(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            counted: dict[tuple[str, str], float] = {}
+            counted: dict[tuple[str, bool, str], float] = {}
             for host, page in zip(part["host"], part["html"]):
-                scores = container_scores(list(blocks(page or "")))
+                found = list(blocks(page or ""))
+                scores = container_scores(without_small_parts(found, None))
                 best = max(scores.values(), default=0)
-                for path, score in scores.items():
-                    if path and score > 0:
-                        key = host, ">".join(path)
-                        counted[key] = counted.get(key, 0.0) + score / best
-            yield pd.DataFrame([(*key, n) for key, n in counted.items()], columns=["host", "path", "votes"])
+                own = [((host, False, ">".join(path)), score / best) for path, score in scores.items() if path and score > 0]
+                own += [((host, True, name), share - 0.5) for name, share in doubtful_shares(found).items()]
+                for key, n in own:
+                    counted[key] = counted.get(key, 0.0) + n
+            yield pd.DataFrame([(*key, n) for key, n in counted.items()], columns=["host", "doubtful", "path", "votes"])
 
     read = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
-    summed = read.mapInPandas(votes, "host string, path string, votes double").groupBy("host", "path").agg(F.round(F.sum("votes"), 6).alias("votes"))
-    depth = F.size(F.split("path", ">"))
-    return summed.groupBy("host").agg(F.max(F.struct("votes", depth.alias("depth"), "path"))["path"].alias("path"))
+    counted = read.mapInPandas(votes, "host string, doubtful boolean, path string, votes double")
+    summed = counted.groupBy("host", "doubtful", "path").agg(F.round(F.sum("votes"), 6).alias("votes"))
+    container = F.struct("votes", F.size(F.split("path", ">")).alias("depth"), "path")
+    return summed.groupBy("host").agg(
+        F.max(F.when(~F.col("doubtful"), container))["path"].alias("path"),
+        F.collect_list(F.when(F.col("doubtful") & (F.col("votes") > 0), F.col("path"))).alias("kept"),
+    )
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -220,11 +270,11 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     """
 
     @F.pandas_udf("string")
-    def read(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for page, path in parts:
-            yield pd.Series([main_text(p, v) for p, v in zip(page, path)], dtype=object)
+    def read(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for columns in parts:
+            yield pd.Series([main_text(*row) for row in zip(*columns)], dtype=object)
 
     # Written first, so that its size is known: a small table is broadcast, and the pages of a large host stay where they are.
-    paths = stored(vote(pages, url_col, html_col)).select(F.col("host").alias("_host"), F.col("path").alias("_path"))
+    paths = stored(vote(pages, url_col, html_col)).select(*[F.col(c).alias(f"_{c}") for c in ("host", "path", "kept")])
     placed = pages.withColumn("_host", host_of(F.col(url_col))).join(paths, "_host", "left")
-    return placed.withColumn("main_text", read(F.col(html_col), F.col("_path"))).select(*[c for c in pages.columns if c != "main_text"], "main_text")
+    return placed.withColumn("main_text", read(F.col(html_col), F.col("_path"), F.col("_kept"))).select(*[c for c in pages.columns if c != "main_text"], "main_text")

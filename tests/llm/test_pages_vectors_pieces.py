@@ -32,6 +32,19 @@ def test_the_host_decides_where_the_article_is():
     assert main_text(page, "body>div.story") == "A short story that the host keeps here."
 
 
+@pytest.mark.parametrize("wrapper", ['class="content has-sidebar"', 'id="search-results"'])
+def test_a_wrapper_named_after_a_small_part_keeps_its_article(wrapper):
+    page = f'<body><div {wrapper}><p>The article stands in this wrapper, with all its prose.</p><div class="sidebar"><p>A note beside it.</p></div></div></body>'
+    assert main_text(page, None) == "The article stands in this wrapper, with all its prose."
+
+
+def test_the_host_decides_whether_a_part_is_the_article(spark):
+    story, reply = "<p>A story of some length is told here.</p>", "<p>A reply that a reader left below it.</p>"
+    pages = [("//a/", f'<div class="post">{story * n}</div><div id="comments">{reply * m}</div>') for n, m in [(5, 1), (5, 1), (5, 1), (1, 4)]]
+    found = extract_main_text(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert all("story" in r.main_text and "reply" not in r.main_text for r in found)
+
+
 def test_components_match_brute_force(spark):
     rng = np.random.default_rng(2)
     links = [*rng.integers(0, 300, (150, 2)).tolist(), *[[i, i + 1] for i in range(1000, 1200)]]
