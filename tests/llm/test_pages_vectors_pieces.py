@@ -45,6 +45,11 @@ def test_the_host_decides_whether_a_part_is_the_article(spark):
     assert all("story" in r.main_text and "reply" not in r.main_text for r in found)
 
 
+@pytest.mark.parametrize("attributes", ["title=it's", "it's", 'title="a"b"', "title=a='b", "title = 'a > b'", 'title="a > b"/'])
+def test_a_stray_quote_does_not_reach_past_its_tag(attributes):
+    assert main_text(f"<p {attributes}>The first paragraph.</p><p>It's the second.</p>", None) == "The first paragraph.\nIt's the second."
+
+
 def test_components_match_brute_force(spark):
     rng = np.random.default_rng(2)
     links = [*rng.integers(0, 300, (150, 2)).tolist(), *[[i, i + 1] for i in range(1000, 1200)]]
