@@ -76,14 +76,14 @@ class LanguageProfiles:
 def learn_profiles(texts: DataFrame, text_col: str, lang_col: str, size: int = 400, sample: int = 3_000) -> LanguageProfiles:
     """Learn a profile of ``size`` n-grams for each non-null value of ``lang_col``.
 
-    About ``sample`` texts of each language are read for it, chosen by a hash of
-    the text; languages with fewer give all of theirs.
+    About ``sample`` different texts of each language are read for it, chosen by a hash
+    of the text; languages with fewer give all of theirs.  Copies of a text count once.
     """
     known = texts.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    rows = {r[0]: r[1] for r in known.groupBy(lang_col).count().collect()}
-    if not rows:
+    different = {r[0]: r[1] for r in known.groupBy(lang_col).agg(F.approx_count_distinct(text_col)).collect()}
+    if not different:
         return LanguageProfiles.of({}, size)
-    share = F.create_map(*[F.lit(x) for k, n in rows.items() for x in (k, min(1.0, sample / n))])
+    share = F.create_map(*[F.lit(x) for k, n in different.items() for x in (k, min(1.0, sample / n))])
     drawn = F.pmod(F.xxhash64(text_col), F.lit(1_000_003)) / 1_000_003 < share[F.col(lang_col)]
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -94,7 +94,7 @@ def learn_profiles(texts: DataFrame, text_col: str, lang_col: str, size: int = 4
                     values, counts = np.unique(grams, return_counts=True)
                     yield pd.DataFrame({"lang": lang, "gram": values, "n": counts})
 
-    sampled = known.where(drawn).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    sampled = known.where(drawn).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).distinct()
     counted = stored(sampled.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     totals = {r[0]: r[1] for r in counted.groupBy("lang").agg(F.sum("n")).collect()}
     if not totals:

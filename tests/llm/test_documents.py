@@ -66,6 +66,14 @@ def test_languages(spark):
     assert {r[0].lang for r in docs.select(language_of(F.col("text"), untaught)).collect()} == {"und"}
 
 
+def test_copies_of_a_text_count_once_for_its_language(spark):
+    rows = [(f"der hund {c} bellt", "de") for c in "abc"] + [(f"the cat {c} purrs", "en") for c in "abc"]
+    once = learn_profiles(spark.createDataFrame(rows, "text string, lang string"), "text", "lang", sample=10)
+    often = learn_profiles(spark.createDataFrame(rows + rows[:1] * 5000 + rows[3:] * 2000, "text string, lang string"), "text", "lang", sample=10)
+    assert often.languages == once.languages == ("de", "en")
+    assert often.grams.tolist() == once.grams.tolist() and often.ranks.tolist() == once.ranks.tolist()
+
+
 def test_quality(spark):
     good, bad = "A plain sentence with several words in it. ", "BUY!! NOW!! CHEAP!! "
     texts = [*ODD, *[good * (i + 1) for i in range(40)], *[bad * (i + 1) for i in range(40)]]
