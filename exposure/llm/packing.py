@@ -98,11 +98,12 @@ def portions(batch: pa.RecordBatch, most_rows: int = 500, most_characters: int =
 class Packer:
     """Fills windows of ``size`` tokens; ``closed`` collects the finished ones as lists of (document, start, ids).
 
-    At most ``most_open`` windows stay partly filled.  Beyond that, the start of the
-    next document is cut off to fill the fullest ones.
+    At most ``most_open`` windows stay partly filled, which bounds the memory (32 MB for
+    windows of 2,048 tokens).  Beyond that, the start of the next document is cut off
+    to fill the fullest ones; the rule itself seldom needs a quarter as many.
     """
 
-    def __init__(self, size: int, most_open: int = 64) -> None:
+    def __init__(self, size: int, most_open: int = 4096) -> None:
         self.size, self.most_open = size, most_open
         self.counts = np.zeros(size + 1, np.int64)
         self.open: dict[int, list[list]] = {}
@@ -139,7 +140,8 @@ class Packer:
             # How the sum of squares changes: one window leaves its level, and one arrives unless it is full.
             change = np.where(levels > 0, 1 - 2 * self.counts[levels], 0) + np.where(reached < self.size, 2 * self.counts[reached] + 1, 0)
             best = levels[len(levels) - 1 - int(change[::-1].argmin())]
-            self._put(int(best), (document, start, ids[start:]))
+            # A copy, so that an open window doesn't hold on to the whole of a long document.
+            self._put(int(best), (document, start, ids[start:].copy()))
 
     def finish(self) -> None:
         """Join what the open windows hold into full windows; the rest gives sequences whose lengths are powers of two."""

@@ -142,6 +142,15 @@ def test_few_windows_stay_open():
     assert sum(len(ids) for window in packer.closed for _, _, ids in window) == 30_000
 
 
+def test_few_documents_are_cut():
+    packer, lengths = Packer(2048), np.random.default_rng(6).exponential(600, 20_000).astype(int) % 2047 + 1
+    for i, n in enumerate(lengths):
+        packer.add(i, np.zeros(n, np.uint32))
+    packer.finish()
+    pieces = np.bincount([i for window in packer.closed for i, _, _ in window])
+    assert (pieces > 1).mean() < 0.05
+
+
 def test_cheapest_flow_moves_only_what_must_move():
     rng = np.random.default_rng(1)
     for _ in range(100):
