@@ -121,7 +121,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The SentencePiece ids of every document, for the piece model in the folder that TOKENIZER_DIR names."""
+    """The SentencePiece ids of every document and the CRC-32 of the text decoded from them.
+
+    The piece model is in the folder that TOKENIZER_DIR names.
+    """
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    return encode(read_table(spark, folder, "documents").select("doc_id", "text"), model, "text")
+    return encode(read_table(spark, folder, "documents").select("doc_id", "text"), model, "text", with_check=True)

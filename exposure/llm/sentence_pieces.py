@@ -14,13 +14,17 @@ shuffled.  The models must be of merges with byte pieces for unknown characters.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
@@ -128,6 +132,26 @@ class PieceEncoder:
                     self._learn(alike[n : n + step])
         return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in words]
 
+    @cached_property
+    def spelled(self) -> pa.Array:
+        """The bytes that each id stands for; none for control pieces."""
+        library = self.library
+        spelled = [
+            b"" if library.is_control(i) or library.is_unknown(i)
+            else bytes([int(piece[3:5], 16)]) if library.is_byte(i)
+            else piece.replace(SPACE, " ").encode()
+            for i, piece in enumerate(map(library.id_to_piece, range(library.get_piece_size())))
+        ]
+        return pa.array(spelled, pa.binary())
+
+    def decode(self, ids: list[np.ndarray]) -> list[bytes]:
+        """The text of each list of ids in UTF-8, without the space that is put before every text."""
+        pieces = self.spelled.take(pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+        places = np.append(0, np.cumsum(pc.binary_length(pieces).to_numpy(zero_copy_only=False), dtype=np.int64))
+        ends = places[np.cumsum([0, *map(len, ids)])].tolist()
+        data = pieces.buffers()[2].to_pybytes() if len(pieces) else b""
+        return [data[start + 1 : end] for start, end in zip(ends, ends[1:])]
+
 
 @lru_cache(maxsize=1)
 def encoder(model: bytes) -> PieceEncoder:
@@ -135,18 +159,33 @@ def encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-def encode(texts: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
-    """Every row of ``texts`` with the ``piece_ids`` of its whole text instead of the text; none for null and empty texts."""
+def encode(texts: DataFrame, model: bytes, text_col: str = "text", with_check: bool = False) -> DataFrame:
+    """Every row of ``texts`` with the ``piece_ids`` of its whole text instead of the text; none for null and empty texts.
 
-    @F.pandas_udf("array<int>")
-    def ids_of(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = encoder(model)
-        for part in parts:
-            part = part.fillna("")
-            portions = part.groupby(part.str.len().cumsum() // TEXT_PORTION)
-            yield pd.Series([ids for _, some in portions for ids in own.encode(some.tolist())], dtype=object)
+    On request, ``decoded_crc32`` is the CRC-32 of the text that the ids decode to.
+    """
 
-    return texts.withColumn("piece_ids", ids_of(text_col)).drop(text_col)
+    kept = [c for c in texts.columns if c not in (text_col, "piece_ids", "decoded_crc32")]
+    schema = T.StructType([T.StructField(c, texts.schema[c].dataType) for c in kept]).add("piece_ids", T.ArrayType(T.IntegerType()))
+    if with_check:
+        schema = schema.add("decoded_crc32", T.LongType())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = encoder(model)
+        for batch in batches:
+            lengths = pc.fill_null(pc.binary_length(batch.column(len(kept))), 0).to_numpy(zero_copy_only=False)
+            portion = np.cumsum(lengths, dtype=np.int64) // TEXT_PORTION
+            cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(cuts, cuts[1:]):
+                *others, some = batch.slice(start, end - start).columns
+                ids = own.encode([text or "" for text in some.to_pylist()])
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                columns = [*others, pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))]
+                if with_check:
+                    columns.append(pa.array(map(zlib.crc32, own.decode(ids)), pa.int64()))
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return texts.select(*kept, F.col(text_col)).mapInArrow(run, schema)
 
 
 def decode(coded: DataFrame, model: bytes, ids_col: str = "piece_ids") -> DataFrame:
@@ -154,14 +193,9 @@ def decode(coded: DataFrame, model: bytes, ids_col: str = "piece_ids") -> DataFr
 
     @F.pandas_udf("string")
     def text_of(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        library = encoder(model).library
-        spelled = [
-            b"" if library.is_control(i) or library.is_unknown(i)
-            else bytes([int(piece[3:5], 16)]) if library.is_byte(i)
-            else piece.replace(SPACE, " ").encode()
-            for i, piece in enumerate(map(library.id_to_piece, range(library.get_piece_size())))
-        ]
+        own = encoder(model)
         for part in parts:
-            yield pd.Series([b"".join([spelled[i] for i in ids]).decode(errors="replace")[1:] if ids is not None else "" for ids in part], dtype=object)
+            ids = [np.empty(0, np.int32) if i is None else np.asarray(i, np.int32) for i in part]
+            yield pd.Series([text.decode(errors="replace") for text in own.decode(ids)], dtype=object)
 
     return coded.withColumn("text", text_of(ids_col))

@@ -1,6 +1,7 @@
 """Operators on web pages, vectors and word pieces, against brute force and on odd rows.  All pages are made up."""
 
 import os
+import zlib
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ sentencepiece = pytest.importorskip("sentencepiece")
 from exposure.llm.components import connected_components
 from exposure.llm.cover_tree import links_within, similar_vectors
 from exposure.llm.html_text import extract_main_text, main_text
+from exposure.llm.queries import sentence_pieces
 from exposure.llm.sentence_pieces import decode, encode
 from exposure.llm.vector_search import top_k
 
@@ -100,7 +102,14 @@ def test_pieces_match_the_library_and_decode(spark):
         model = file.read()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     texts = ["a  b", " a", "a ", "ﬁ x", "a\nb\tc", "", None, "  ", "é é 😀", "x" * 90 + " y", "▁x", "Hello there, the end.", "b" * 500]
-    coded = encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model)
-    for row in decode(coded, model).collect():
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in decode(encode(rows, model), model).collect():
         text = texts[row.doc_id] or ""
         assert row.piece_ids == library.encode(text) and row.text == text.replace("▁", " ")
+
+
+def test_the_pieces_of_documents_are_decoded_too(spark, tmp_path):
+    texts = ["a  b", "é é 😀", "", None, "Hello there, the end."]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.decoded_crc32 for r in sentence_pieces(spark, str(tmp_path)).collect()}
+    assert found == {i: zlib.crc32((text or "").encode()) for i, text in enumerate(texts)}
