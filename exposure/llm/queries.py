@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exposure.llm.alignment import align_tokens
+from exposure.llm.best_fit import pack_whole
 from exposure.llm.cover_tree import similar_vectors
 from exposure.llm.html_text import extract_main_text
 from exposure.llm.language import language_of, learn_profiles
@@ -72,6 +74,12 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *map(count, FORMS), F.sha2(written(base), 256).alias("base_sha256"), written(F.col("pii_spans")).alias("spans"))
 
 
+def tokenizer_file(name: str) -> bytes:
+    """The content of a file in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def word_tokenizer() -> str:
     """The word tokenizer's definition, from the folder that TOKENIZER_DIR names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
@@ -128,3 +136,18 @@ def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
     return encode(read_table(spark, folder, "documents").select("doc_id", "text"), model, "text", with_check=True)
+
+
+def whole_documents_packed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in as few sequences of at most 2,048 tokens as possible; only longer documents are cut.
+
+    The ids are those of the byte-level tokenizer, whose mark for the end of a text may stand in texts.
+    """
+    ranks, special = tokenizer_file("byte_bpe_50k.tiktoken"), {"<|endoftext|>": 50256}
+    return pack_whole(read_table(spark, folder, "documents"), ranks, special, "doc_id", "text", size=2048)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the ids of the byte-level tokenizer and the piece model line up in every document."""
+    ranks, model = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
+    return align_tokens(read_table(spark, folder, "documents"), ranks, model, "doc_id", "text")
