@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from exposure.functions.columns import resolve_as_of
 from exposure.operators import coverage, locations, policies, premium, quality
 from exposure.plans import rate_sheet as sheet
-from exposure.plans import accounts, history, reports
+from exposure.plans import accounts, clients, history, month_end, reports
 from exposure.rules import DEFAULT_RULES, Rules
 from exposure.session import work_folder
 from exposure.sources import ingest, sinks, storage
@@ -378,6 +378,26 @@ def earned_premium_by_month(spark: SparkSession, folder: str, as_of: AsOf = None
     return premium.earned_premium_by_month(_open(spark, folder), resolve_as_of(spark, as_of))
 
 
+def client_group_exposure(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Policies, insured contents and premium of policies that belong together."""
+    return clients.client_group_exposure(_open(spark, folder), resolve_as_of(spark, as_of))
+
+
+def cover_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Days without cover and days covered twice per policy number."""
+    return policies.cover_gaps(_open(spark, folder))
+
+
+def ledger_reversals(spark: SparkSession, folder: str) -> DataFrame:
+    """Negative ledger entries with the entries that they cancel."""
+    return premium.ledger_reversals(_open(spark, folder))
+
+
+def exposure_cube(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Insured locations and contents at every level of five dimensions."""
+    return reports.exposure_cube(_open(spark, folder), resolve_as_of(spark, as_of))
+
+
 def renewal_retention_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Expiring and renewed policies per month and product."""
     return policies.renewal_retention_by_month(_open(spark, folder))
@@ -413,6 +433,15 @@ def rate_sheet_history_merge(spark: SparkSession, folder: str, as_of: AsOf = Non
     return history.rate_sheet_history_merge(_open(spark, folder), resolve_as_of(spark, as_of), table)
 
 
+def month_end_close(spark: SparkSession, folder: str, as_of: AsOf = None, premium_folder: str | None = None) -> DataFrame:
+    """Run the month end: store ledger, sheet and control totals together, and return the totals.
+
+    The ledger and the register are read from ``premium_folder`` if they come from another system.
+    """
+    src, root = read_sources(spark, folder, premium_folder), output_folder(spark, "month_end", folder)
+    return month_end.close_month(src, resolve_as_of(spark, as_of), root)
+
+
 def ingest_policy_admin_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Load the policy-administration extracts into typed tables; one report row per table."""
     return ingest.ingest_policy_admin_sources(spark, folder, output_folder(spark, "ingest", folder))

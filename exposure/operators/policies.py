@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from exposure.functions.columns import (
@@ -233,3 +233,44 @@ def renewal_retention_by_month(src: Sources) -> DataFrame:
             F.sum(F.when(at_once, F.col("n")).otherwise(0)).alias("renewed_without_gap"),
         )
     )
+
+
+def cover_gaps(src: Sources) -> DataFrame:
+    """Per policy number, the unbroken runs of days between its terms without cover, and those covered twice or more.
+
+    Terms become a change of cover on their first day and on the day after their last one.  Summed
+    in order of days, these give the cover up to the next change; neighbours of one kind make a run.
+    """
+    start, end = F.col("effective_date").cast("date"), F.col("expiration_date").cast("date")
+    terms = src.policies.select(policy_key().alias("policy_key"), start.alias("start"), end.alias("end")).where("start <= end")
+    changes = (
+        terms.select("policy_key", F.explode(F.array(
+            F.struct(F.col("start").alias("day"), F.lit(1).alias("change")),
+            F.struct(F.date_add("end", 1).alias("day"), F.lit(-1).alias("change")),
+        )).alias("at"))
+        .groupBy("policy_key", F.col("at.day").alias("first_day"))
+        .agg(F.sum("at.change").alias("change"))
+        # Where one policy follows another the next day, nothing changes.
+        .where("change <> 0")
+    )
+    in_order = Window.partitionBy("policy_key").orderBy("first_day")
+    cover = F.sum("change").over(in_order)
+    spans = changes.select(
+        "policy_key",
+        "first_day",
+        F.lead("first_day").over(in_order).alias("next_day"),
+        F.when(cover == 0, "gap").when(cover > 1, "overlap").alias("kind"),
+    ).where("next_day IS NOT NULL")
+    new_run = (~F.col("kind").eqNullSafe(F.lag("kind").over(in_order))).cast("int")
+    runs = spans.withColumn("new_run", new_run).withColumn("run", F.sum("new_run").over(in_order)).where("kind IS NOT NULL")
+    return (
+        runs.groupBy("policy_key", "run", "kind")
+        .agg(F.min("first_day").alias("first_day"), F.max("next_day").alias("next_day"))
+        .select(
+            "policy_key",
+            "kind",
+            "first_day",
+            F.date_sub("next_day", 1).alias("last_day"),
+            F.date_diff("next_day", "first_day").alias("days"),
+        )
+    )

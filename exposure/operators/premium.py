@@ -199,3 +199,38 @@ def earned_premium_by_month(src: Sources, as_of: dt.date, rules: Rules = DEFAULT
         .groupBy("month", "product")
         .agg(F.sum(F.col("amount") * part).alias("earned_premium"))
     )
+
+
+def ledger_reversals(src: Sources) -> DataFrame:
+    """Every negative ledger entry with the earlier entry of the opposite amount that it cancels, if there is one.
+
+    Entries of one number, source, type and amount (sign aside) are read in order of booking, positive
+    ones first.  A negative entry cancels the latest positive one that is still open, as a closing bracket
+    does, so both are neighbours at the same depth.  Numbers with very many entries are spread by amount.
+    """
+    alike = ["policy_key", "source", "type", "size"]
+    entries = (
+        normalized_ledger(src)
+        .where("amount <> 0")
+        .withColumns({"size": F.abs("amount"), "closes": F.col("amount") < 0})
+    )
+    in_order = ["booked_at", "closes", "loaded_at"]
+    change = F.when(F.col("closes"), -1).otherwise(1)
+    depth = F.sum(change).over(Window.partitionBy(*alike).orderBy(*in_order).rowsBetween(Window.unboundedPreceding, 0))
+    entries = entries.withColumn("depth", depth + F.col("closes").cast("int"))
+    before = F.lag(F.struct("closes", "booked_at", "loaded_at")).over(Window.partitionBy(*alike, "depth").orderBy(*in_order))
+    cancelled = F.when(~F.col("before.closes"), F.col("before"))
+    return (
+        entries.withColumn("before", before)
+        .where("closes")
+        .select(
+            "policy_key",
+            "source",
+            "type",
+            "amount",
+            "booked_at",
+            "loaded_at",
+            cancelled["booked_at"].alias("cancelled_booked_at"),
+            cancelled["loaded_at"].alias("cancelled_loaded_at"),
+        )
+    )

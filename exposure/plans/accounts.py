@@ -8,29 +8,52 @@ is or is not on the sheet.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exposure.functions.columns import MONEY_SUM, TOTAL, cutoff, label_in, policy_key
 from exposure.operators.coverage import policy_header
 from exposure.operators.policies import in_force_policy_checks, is_rated, term_contains
 from exposure.operators.premium import sum_of_type
-from exposure.plans.rate_sheet import rate_sheet, sheet_blocks
+from exposure.operators.skew import hot_keys, salted_join, skew_settings
+from exposure.plans.rate_sheet import rate_sheet
 from exposure.rules import DEFAULT_RULES, Rules
 from exposure.sources.tables import Sources
 
 
 def rate_sheet_by_policy_key(src: Sources, as_of: dt.date, number: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The sheet's rows of one policy number; case and trailing spaces of ``number`` don't matter.
-
-    Every block is cut to the number before anything is joined, so the filter reaches the scans.
-    """
-    blocks = sheet_blocks(src, rules)
-    keyed = ("policies", "header", "share", "tria", "terror", "deductibles")
-    one = F.col("policy_key") == policy_key(F.lit(number))
-    return rate_sheet(src, as_of, rules, blocks=replace(blocks, **{name: getattr(blocks, name).filter(one) for name in keyed}))
+    """The sheet's rows of one policy number; case and trailing spaces of ``number`` don't matter."""
+    return rate_sheet(account_sources(src, F.lit(number)), as_of, rules)
+
+
+def account_sources(src: Sources, number: Column) -> Sources:
+    """The source tables with the rows of one policy number only, so that nothing else is joined or aggregated."""
+    one = policy_key() == policy_key(number)
+    policies = src.policies.filter(one)
+    held = policies.select("policy_id")
+    locations = src.risk_locations.join(held, "policy_id", "left_semi")
+    parts = src.coverage_parts.join(held, "policy_id", "left_semi")
+
+    def of_locations(table: DataFrame, key: str) -> DataFrame:
+        return table.join(locations.select(F.col("location_id").alias(key)), key, "left_semi").select(table.columns)
+
+    def of_parts(table: DataFrame) -> DataFrame:
+        return table.join(parts.select("coverage_part_id"), "coverage_part_id", "left_semi").select(table.columns)
+
+    return src.with_tables(
+        policies=policies,
+        risk_locations=locations.select(src.risk_locations.columns),
+        addresses=of_locations(src.addresses, "parent_id"),
+        buildings=of_locations(src.buildings, "location_id"),
+        location_properties=of_locations(src.location_properties, "instance_id"),
+        coverage_parts=parts.select(src.coverage_parts.columns),
+        policy_limits=of_parts(src.policy_limits),
+        deductibles=of_parts(src.deductibles),
+        insured_names=src.insured_names.join(held, "policy_id", "left_semi").select(src.insured_names.columns),
+        premium_ledger=src.premium_ledger.filter(one),
+        policy_register=src.policy_register.filter(one),
+    )
 
 
 def first_number_on_sheet(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> str:
@@ -75,9 +98,8 @@ def site_accumulation(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES
 def location_premium_allocation(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each number's premium divided among its locations on the sheet by their greatest contents.
 
-    Locations share equally where the number has no contents at all.  Totals are
-    joined rather than taken over a window, so a number with very many locations
-    doesn't end up in one task.
+    Locations share equally where the number has no contents at all.  Totals are joined
+    with hot numbers spread, so one with very many locations doesn't end up in one task.
     """
     locations = (
         rate_sheet(src, as_of, rules, ordered=False)
@@ -92,7 +114,13 @@ def location_premium_allocation(src: Sources, as_of: dt.date, rules: Rules = DEF
         F.sum("weight").cast("double").alias("total"), F.count(F.lit(1)).alias("locations")
     )
     part = F.when(F.col("total") > 0, F.col("weight").cast("double") / F.col("total")).otherwise(1 / F.col("locations"))
-    return locations.join(totals, "policy_key").select(
+    threshold, buckets = skew_settings(src.spark)
+    if threshold > 0:
+        hot = hot_keys(totals.select("policy_key", F.col("locations").alias("rows")), ["policy_key"], threshold)
+        shared = salted_join(locations, totals, ["policy_key"], hot, "location_id", buckets)
+    else:
+        shared = locations.join(totals, "policy_key")
+    return shared.select(
         "policy_key",
         "location_id",
         (F.col("gross").cast("double") * part).alias("gross_premium"),

@@ -16,7 +16,6 @@ the handful of month starts.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +31,7 @@ from exposure.plans.rate_sheet import (
 )
 from exposure.rules import DEFAULT_RULES, Rules
 from exposure.sources import storage
+from exposure.sources.sinks import replace_month, restore_month
 from exposure.sources.tables import Sources
 
 
@@ -51,22 +51,6 @@ def _month_folder(root: str, as_of: dt.date) -> str:
     return f"{root.rstrip('/')}/as_of={as_of.isoformat()}"
 
 
-def replace_month(sheet: DataFrame, as_of: dt.date, root: str) -> None:
-    """Write ``sheet`` as month ``as_of`` of ``root``.
-
-    The new files are written beside the old ones and take their place only
-    when complete, so a failed write leaves the month as it was.  The old ones
-    are kept under ``_replaced``.
-    """
-    spark, folder = sheet.sparkSession, _month_folder(root, as_of)
-    run = uuid.uuid4().hex
-    fresh = f"{root.rstrip('/')}/_new/{run}"
-    sheet.write.parquet(fresh)
-    if storage.exists(spark, folder):
-        storage.rename(spark, folder, f"{root.rstrip('/')}/_replaced/{as_of.isoformat()}-{run}")
-    storage.rename(spark, fresh, folder)
-
-
 # --- staged sheet -----------------------------------------------------------
 
 
@@ -131,6 +115,7 @@ def rate_sheet_monthly_backfill(
     for month in months:
         folder = _month_folder(out, month)
         marker = f"{out.rstrip('/')}/_completed/{month.isoformat()}"
+        restore_month(spark, month, out)
         finished = storage.read_text(spark, marker) == extracts and storage.completed(spark, folder)
         if finished and not redo:
             continue

@@ -337,3 +337,46 @@ def product_mix_by_month(
     return per_policy_month.groupBy("as_of", "product").agg(
         F.count(F.lit(1)).alias("policies"), F.sum("n").cast("bigint").alias("locations")
     )
+
+
+CUBE_DIMENSIONS = ("country_code", "state", "product", "construction_type", "occupancy_type")
+
+
+def exposure_cube(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Insured locations and contents for every subset of the dimensions; ``level`` names those of a row.
+
+    A location counts once in each combination of values, with its greatest contents there.  Nearly
+    all locations stand under one combination of all five dimensions.  These are added up first, and
+    only the sums are repeated for each level; the few others are counted level by level.
+    """
+    dims = list(CUBE_DIMENSIONS)
+    places = (
+        _sheet(src, as_of, rules)
+        .where(F.col("location_id").isNotNull())
+        .groupBy("location_id", *dims)
+        .agg(F.max("contents").alias("contents"))
+        .withColumn("places", F.count(F.lit(1)).over(Window.partitionBy("location_id")))
+    )
+    plain = places.where("places = 1").groupBy(*dims).agg(F.count(F.lit(1)).alias("locations"), F.sum("contents").alias("total"))
+    # Bit n of ``left_out`` is set where the n-th dimension from the right is left out, as grouping_id() numbers them.
+    summed = plain.cube(*dims).agg(
+        F.grouping_id().cast("int").alias("left_out"), F.sum("locations").alias("locations"), F.sum("total").alias("total")
+    )
+    bits = {name: 1 << n for n, name in enumerate(reversed(dims))}
+    used = {name: F.col("left_out").bitwiseAND(F.lit(bit)) == 0 for name, bit in bits.items()}
+    several = (
+        places.where("places > 1")
+        .withColumn("left_out", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dims) - 1))))
+        .withColumns({name: F.when(used[name], F.col(name)) for name in dims})
+        .groupBy("left_out", *dims, "location_id")
+        .agg(F.max("contents").alias("contents"))
+        .groupBy("left_out", *dims)
+        .agg(F.count(F.lit(1)).alias("locations"), F.sum("contents").alias("total"))
+    )
+    level = F.concat_ws(",", *[F.when(used[name], F.lit(name)) for name in dims])
+    return (
+        summed.unionByName(several)
+        .groupBy("left_out", *dims)
+        .agg(F.sum("locations").alias("locations"), F.sum("total").cast(TOTAL).alias("total_contents"))
+        .select(level.alias("level"), *dims, "locations", "total_contents")
+    )

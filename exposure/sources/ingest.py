@@ -22,7 +22,7 @@ from pyspark.sql.types import NumericType
 from exposure.functions.columns import norm
 from exposure.operators.premium import normalized_ledger
 from exposure.sources.schemas import POLICY_ADMIN_TABLES, REQUIRED, SCHEMAS
-from exposure.sources.tables import read_table, table_path
+from exposure.sources.tables import Sources, read_sources, read_table, table_path
 
 REPORT_COLUMNS = ("table_name", "rows_read", "rows_written", "rows_rejected", "repeated_rows")
 
@@ -87,24 +87,28 @@ def ingest_policy_admin_sources(spark: SparkSession, folder: str, out: str) -> D
 LEDGER_COLUMNS = ("policy_number", "policy_key", "booked_at", "loaded_at", "source", "type", "amount", "booking_month")
 
 
+def write_ledger(src: Sources, path: str) -> DataFrame:
+    """Write the ledger with normalized keys, partitioned by booking month, replacing what is there; returns the stored table."""
+    ledger = normalized_ledger(src)
+    (
+        ledger.hint("rebalance", F.col("booking_month"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("booking_month")
+        .parquet(path)
+    )
+    # An empty ledger leaves no file to take the columns from.
+    return src.spark.read.schema(ledger.schema).parquet(path)
+
+
 def ingest_premium_ledger(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Load the ledger (partitioned by booking month) and the register keys into ``out``.
 
     Rows are dealt out by booking month before the write, so each month gets a
     few well-sized files, and a reload replaces all months.
     """
-    from exposure.sources.tables import read_sources
-
-    src = read_sources(spark, folder)
     base = out.rstrip("/")
-    (
-        normalized_ledger(src)
-        .hint("rebalance", F.col("booking_month"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("booking_month")
-        .parquet(f"{base}/premium_ledger")
-    )
+    ledger = write_ledger(read_sources(spark, folder), f"{base}/premium_ledger")
     (
         read_table(spark, folder, "policy_register")
         .select(norm("policy_number").alias("policy_key"))
@@ -112,5 +116,4 @@ def ingest_premium_ledger(spark: SparkSession, folder: str, out: str) -> DataFra
         .write.mode("overwrite")
         .parquet(f"{base}/policy_register_keys")
     )
-    ledger = spark.read.parquet(f"{base}/premium_ledger")
-    return ledger.select(*[F.col(c) for c in LEDGER_COLUMNS[:-1]], F.col("booking_month").cast("date"))
+    return ledger.select(*LEDGER_COLUMNS)

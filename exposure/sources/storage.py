@@ -71,6 +71,23 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return ",".join(sorted(found))
 
 
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """Top-level columns of the Parquet table at ``path``, from one file's footer and without a Spark job."""
+    fs, hpath = _fs(spark, path)
+    files = fs.listFiles(hpath, True)
+    parquet = spark.sparkContext._jvm.org.apache.parquet.hadoop
+    while files.hasNext():
+        file = files.next().getPath()
+        if not file.getName().startswith(("_", ".")):
+            source = parquet.util.HadoopInputFile.fromPath(file, spark.sparkContext._jsc.hadoopConfiguration())
+            reader = parquet.ParquetFileReader.open(source)
+            try:
+                return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
+            finally:
+                reader.close()
+    raise ValueError(f"{path} has no Parquet files")
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     if not exists(spark, path):

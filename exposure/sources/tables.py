@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposure.sources import storage
-from exposure.sources.schemas import ALL_TABLES, SCHEMAS
+from exposure.sources.schemas import ALL_TABLES, LEDGER_TABLES, SCHEMAS
 
 # Lookup code lists are small fixed reference data.  They are broadcast only
 # when their stored size (or, without a file, their row count) is checked
@@ -31,7 +31,7 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One extract, read with its declared schema; an error names columns that it lacks."""
     path = table_path(folder, name)
-    present = {c.lower() for c in spark.read.parquet(path).columns}
+    present = {c.lower() for c in storage.parquet_columns(spark, path)}
     missing = [c for c in SCHEMAS[name].fieldNames() if c.lower() not in present]
     if missing:
         raise ValueError(f"{path} lacks the column(s) {', '.join(missing)}")
@@ -51,22 +51,33 @@ class Sources:
 
     Tables come either from ``folder`` (opened on first use) or from
     ``frames`` given directly; attribute access by table name returns the
-    DataFrame (``src.policies``).
+    DataFrame (``src.policies``).  The premium tables may lie in a folder of
+    their own, ``premium_folder``.
     """
 
-    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame] | None = None, folder: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        frames: dict[str, DataFrame] | None = None,
+        folder: str | None = None,
+        premium_folder: str | None = None,
+    ):
         self.spark = spark
         self._frames = dict(frames or {})
         self._folder = folder
+        self._premium_folder = premium_folder or folder
         self._lookup_small: bool | None = None
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self._folder is None or name not in SCHEMAS:
                 raise KeyError(f"no source table {name!r}")
-            self._frames[name] = read_table(self.spark, self._folder, name)
+            self._frames[name] = read_table(self.spark, self._folder_of(name), name)
         return self._frames[name]
 
+    def _folder_of(self, name: str) -> str:
+        return self._premium_folder if name in LEDGER_TABLES else self._folder
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in ALL_TABLES:
             return self.table(name)
@@ -101,19 +112,22 @@ class Sources:
         """A digest of the extracts' files that changes when they do; empty for tables given directly."""
         if self._folder is None:
             return ""
-        files = [storage.fingerprint(self.spark, table_path(self._folder, name)) for name in ALL_TABLES]
+        files = [storage.fingerprint(self.spark, table_path(self._folder_of(name), name)) for name in ALL_TABLES]
         return hashlib.sha256("\n".join(files).encode("utf-8")).hexdigest()
 
     def with_tables(self, **replacements: DataFrame) -> Sources:
         """A copy with some tables replaced (used for what-if runs and tests)."""
         frames = dict(self._frames)
         frames.update(replacements)
-        return Sources(self.spark, frames, self._folder)
+        return Sources(self.spark, frames, self._folder, self._premium_folder)
+
 
+def read_sources(spark: SparkSession, folder: str, premium_folder: str | None = None) -> Sources:
+    """Open the source tables under ``folder`` (``<folder>/<table>.parquet``) as they are used.
 
-def read_sources(spark: SparkSession, folder: str) -> Sources:
-    """Open the source tables under ``folder`` (``<folder>/<table>.parquet``) as they are used."""
-    return Sources(spark, folder=folder)
+    The ledger and the register are read from ``premium_folder`` if it is given.
+    """
+    return Sources(spark, folder=folder, premium_folder=premium_folder)
 
 
 def sources_from_tables(spark: SparkSession, names: dict[str, str]) -> Sources:
