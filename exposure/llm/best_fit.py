@@ -118,25 +118,29 @@ def plan(counts: np.ndarray) -> list[tuple[Configuration, int]]:
     return chosen + best_fit(left)
 
 
-class Places:
-    """Where the piece with a given number among those of its length goes."""
-
-    def __init__(self, chosen: list[tuple[Configuration, int]], size: int) -> None:
-        taken, sequence, rows = np.zeros(size + 1, np.int64), 0, []
-        for configuration, copies in chosen:
-            offset = 0
-            for length, each in configuration:
-                rows.append(((length << RANK_BITS) + int(taken[length]), each, sequence, offset))
-                taken[length] += copies * each
-                offset += length * each
-            sequence += copies
-        self.first, self.each, self.sequence, self.offset = np.array(sorted(rows), np.int64).reshape(-1, 4).T
-
-    def find(self, length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sequence and offset of each piece."""
-        row = np.searchsorted(self.first, (length << RANK_BITS) + rank, side="right") - 1
-        copy, place = np.divmod((length << RANK_BITS) + rank - self.first[row], self.each[row])
-        return self.sequence[row] + copy, self.offset[row] + place * length
+def place_table(chosen: list[tuple[Configuration, int]], size: int) -> np.ndarray:
+    """Where the pieces of each length go, in the order of their numbers.
+
+    One column for each run of pieces: its first length and number in one key, the pieces in
+    each sequence, the first sequence and the offset there.
+    """
+    taken, sequence, rows = np.zeros(size + 1, np.int64), 0, []
+    for configuration, copies in chosen:
+        offset = 0
+        for length, each in configuration:
+            rows.append(((length << RANK_BITS) + int(taken[length]), each, sequence, offset))
+            taken[length] += copies * each
+            offset += length * each
+        sequence += copies
+    return np.array(sorted(rows), np.int64).reshape(-1, 4).T
+
+
+def find_places(table: np.ndarray, length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of the pieces with the given numbers among those of their lengths."""
+    key = (length << RANK_BITS) + rank
+    first, each, sequence, offset = table[:, np.searchsorted(table[0], key, side="right") - 1]
+    copy, place = np.divmod(key - first, each)
+    return sequence + copy, offset + place * length
 
 
 def pieces(texts: DataFrame, ranks: bytes, special: dict[str, int], id_col: str, text_col: str, size: int, with_ids: bool) -> DataFrame:
@@ -189,7 +193,7 @@ def pack_whole(
     # At most one row for each length.
     for length, number in per_task.groupBy("length").agg(F.sum("pieces")).collect():
         counts[length] = number
-    places = texts.sparkSession.sparkContext.broadcast(Places(plan(counts), size))
+    places = texts.sparkSession.sparkContext.broadcast(place_table(plan(counts), size))
 
     earlier = F.sum("pieces").over(Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
     before = per_task.select("length", "task", F.coalesce(earlier, F.lit(0)).alias("before"))
@@ -200,7 +204,7 @@ def pack_whole(
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             length, rank = (batch.column(name).to_numpy() for name in ("length", "rank"))
-            found = dict(zip(("sequence_id", "offset"), map(pa.array, places.value.find(length, rank))))
+            found = dict(zip(("sequence_id", "offset"), map(pa.array, find_places(places.value, length, rank))))
             yield pa.RecordBatch.from_arrays([found[n] if n in found else batch.column(n) for n in kept], kept)
 
     return numbered.mapInArrow(place, schema).withColumnRenamed("id", id_col)

@@ -21,6 +21,8 @@ from exposure.llm.vector_search import usable
 
 GROUP = 8192
 SLACK = 1e-7
+# Pairs of nodes are handled in portions of about so many, which bounds the memory of a task.
+PORTION = 200_000
 
 
 class CoverTree:
@@ -84,47 +86,57 @@ def candidate_pairs(a: CoverTree, b: CoverTree, distance: float) -> Iterator[tup
     level are rows that remain to be compared.  A tree walked with itself gives each pair
     once, and pairs each row with itself too.
     """
-    last, left, right = len(a.parents), np.zeros(1, np.int64), np.zeros(1, np.int64)
-    for level in range(1, last + 1):
-        (order_a, first_a, count_a), (order_b, first_b, count_b) = a.below(level - 1), b.below(level - 1)
+    last = len(a.parents)
+
+    def children(level: int, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The children of all pairs: of large pairs by matrix products, of small ones together."""
+        (order_a, first_a, count_a), (order_b, first_b, count_b) = below[level - 1]
+        rows_a, rows_b = a.rows[a.centres[level]], b.rows[b.centres[level]]
+        product = count_a[left] * count_b[right]
+        for i in np.flatnonzero(product > 4096):
+            y = order_b[first_b[right[i]] :][: count_b[right[i]]]
+            for start in range(0, count_a[left[i]], 1024):
+                x = order_a[first_a[left[i]] :][start : min(start + 1024, count_a[left[i]])]
+                span = np.minimum(distance + a.reach[level][x][:, None] + b.reach[level][y] + SLACK, 2)
+                i_x, i_y = np.nonzero(rows_a[x] @ rows_b[y].T >= 1 - span**2 / 2 - SLACK)
+                yield x[i_x], y[i_y]
+        small = np.flatnonzero(product <= 4096)
+        for start in range(0, len(small), 2048):
+            own = small[start : start + 2048]
+            pair = np.repeat(own, product[own])
+            place = np.arange(len(pair)) - np.repeat(np.cumsum(product[own]) - product[own], product[own])
+            down, along = np.divmod(place, count_b[right[pair]])
+            for at in range(0, len(pair), PORTION):
+                part = slice(at, at + PORTION)
+                yield order_a[first_a[left[pair[part]]] + down[part]], order_b[first_b[right[pair[part]]] + along[part]]
+
+    def walk(level: int, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Children of the given pairs, one level down; a portion is followed to the last level before the next one is made."""
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
         rows_a, rows_b = a.rows[a.centres[level]], b.rows[b.centres[level]]
-        reach_a, reach_b = a.reach[level], b.reach[level]
-
-        def spread() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            """The children of all pairs: of large pairs by matrix products, of small ones together."""
-            product = count_a[left] * count_b[right]
-            for i in np.flatnonzero(product > 4096):
-                y = order_b[first_b[right[i]] :][: count_b[right[i]]]
-                for start in range(0, count_a[left[i]], 1024):
-                    x = order_a[first_a[left[i]] :][start : min(start + 1024, count_a[left[i]])]
-                    span = np.minimum(distance + reach_a[x][:, None] + reach_b[y] + SLACK, 2)
-                    i_x, i_y = np.nonzero(rows_a[x] @ rows_b[y].T >= 1 - span**2 / 2 - SLACK)
-                    yield x[i_x], y[i_y]
-            small = np.flatnonzero(product <= 4096)
-            for start in range(0, len(small), 2048):
-                own = small[start : start + 2048]
-                pair = np.repeat(own, product[own])
-                place = np.arange(len(pair)) - np.repeat(np.cumsum(product[own]) - product[own], product[own])
-                down, along = np.divmod(place, count_b[right[pair]])
-                for at in range(0, len(pair), 200_000):
-                    part = slice(at, at + 200_000)
-                    yield order_a[first_a[left[pair[part]]] + down[part]], order_b[first_b[right[pair[part]]] + along[part]]
-
-        kept = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-        for x, y in spread():
+        for x, y in children(level, left, right):
             if a is b:
                 once = (x <= y) | (a.parents[level - 1][x] != a.parents[level - 1][y])
                 x, y = x[once], y[once]
-            apart = np.linalg.norm(rows_a[x] - rows_b[y], axis=1)
-            span = reach_a[x] + reach_b[y]
-            close = apart <= distance + span + SLACK
-            if level == last:
-                yield level, a.centres[level][x[close]], b.centres[level][y[close]]
-                continue
-            whole = apart + span <= distance - SLACK
-            yield level, x[whole], y[whole]
-            kept.append((x[close & ~whole], y[close & ~whole]))
-        left, right = (np.concatenate(side) for side in zip(*kept))
+            for at in range(0, len(x), PORTION):
+                x_, y_ = x[at : at + PORTION], y[at : at + PORTION]
+                apart = np.linalg.norm(rows_a[x_] - rows_b[y_], axis=1)
+                span = a.reach[level][x_] + b.reach[level][y_]
+                close = apart <= distance + span + SLACK
+                if level == last:
+                    yield level, a.centres[level][x_[close]], b.centres[level][y_[close]]
+                    continue
+                whole = apart + span <= distance - SLACK
+                yield level, x_[whole], y_[whole]
+                waiting.append((x_[close & ~whole], y_[close & ~whole]))
+                if sum(len(own) for own, _ in waiting) > PORTION:
+                    yield from walk(level + 1, *(np.concatenate(side) for side in zip(*waiting)))
+                    waiting.clear()
+        if waiting:
+            yield from walk(level + 1, *(np.concatenate(side) for side in zip(*waiting)))
+
+    below = [(a.below(level), b.below(level)) for level in range(last)]
+    yield from walk(1, np.zeros(1, np.int64), np.zeros(1, np.int64))
 
 
 def merge(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:

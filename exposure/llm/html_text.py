@@ -7,7 +7,7 @@ without that path uses its own best container.
 
 A class or id such as "sidebar" may name a small part beside the article or describe
 what is around it ("has-sidebar").  The host's pages vote on this too: parts that
-hold most of the prose stay.
+hold most of the prose stay.  Reader comments never do, however long they are.
 """
 
 from __future__ import annotations
@@ -47,6 +47,9 @@ UNWANTED_WORDS = frozenset(
     "comment comments commentlist respond replies disqus cookie cookies consent gdpr notice notices alert popup modal overlay newsletter "
     "subscribe subscription signup login share sharing social related recommended pagination pager tags skip search".split()
 )
+# A class or id made up of these words alone, one of the first kind at least, names reader comments and not what is around them.
+COMMENTS = frozenset("comment comments commentlist reply replies respond disqus".split())
+BESIDE_COMMENTS = frozenset("area article block body box container entry fb list page post reader readers section the thread user users wrap wrapper".split())
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A start tag of the first kind ends an open element of the second.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
@@ -68,6 +71,16 @@ def _unwanted(tag: str, attributes: dict[str, str], depth_in_article: int) -> bo
     return _hidden(attributes) or attributes.get("role", "").lower() in UNWANTED_ROLES
 
 
+def _reader_comments(tag: str, attributes: dict[str, str]) -> bool:
+    if tag in ("body", "html", "main"):
+        return False
+    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
+        words = {w.lower() for w in WORD.findall(name)}
+        if words & COMMENTS and words <= COMMENTS | BESIDE_COMMENTS:
+            return True
+    return False
+
+
 def _doubtful(tag: str, attributes: dict[str, str]) -> bool:
     if tag in ("body", "html", "main", "article"):
         return False
@@ -157,7 +170,7 @@ def blocks(page: str) -> Iterator[Block]:
         while stack and stack[-1][0] in CLOSES.get(tag, ()):
             pop()
         attributes = {k.lower(): a or b or c or "" for k, a, b, c in ATTRIBUTE.findall(found[4])} if found[4] else {}
-        bad = _unwanted(tag, attributes, articles)
+        bad = _unwanted(tag, attributes, articles) or _reader_comments(tag, attributes)
         classes = ".".join(sorted(re.sub(r"\d+", "", attributes.get("class", "")).split()))
         name, part = f"{tag}.{classes}" if classes else tag, ""
         if not bad and _doubtful(tag, attributes):
@@ -268,7 +281,8 @@ def vote(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Every row of ``pages`` with its ``main_text``; empty for null, empty and text-free pages.
 
-    Pages without a host in their address vote together as one host.
+    Pages without a host in their address vote together as one host.  An old ``main_text``
+    is replaced; all other columns stay.
     """
 
     @F.pandas_udf("string")
@@ -277,6 +291,7 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
             yield pd.Series([main_text(*row) for row in zip(*columns)], dtype=object)
 
     # Written first, so that its size is known: a small table is broadcast, and the pages of a large host stay where they are.
-    paths = stored(vote(pages, url_col, html_col)).select(*[F.col(c).alias(f"_{c}") for c in ("host", "path", "kept")])
-    placed = pages.withColumn("_host", host_of(F.col(url_col))).join(paths, "_host", "left")
-    return placed.withColumn("main_text", read(F.col(html_col), F.col("_path"), F.col("_kept"))).select(*[c for c in pages.columns if c != "main_text"], "main_text")
+    paths = stored(vote(pages, url_col, html_col))
+    placed = pages.select(F.struct("*").alias("row"), host_of(F.col(url_col)).alias("host")).join(paths, "host", "left")
+    own = [F.col("row")[c].alias(c) for c in pages.columns if c != "main_text"]
+    return placed.select(*own, read(F.col("row")[html_col], F.col("path"), F.col("kept")).alias("main_text"))

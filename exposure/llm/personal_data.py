@@ -166,13 +166,9 @@ def discover(scanned: DataFrame, rounds: int = 3, support: int = 5, trust: float
     return tokens.join(patterns, "pattern").join(trusted.select("value"), "value", "left_semi").select("pii_row", "start", "end").distinct()
 
 
-def personal_data(texts: DataFrame, text_col: str = "text") -> DataFrame:
-    """Every row of ``texts`` with ``pii_spans``: ``kind``, ``start`` and ``end`` by kind as in ``KINDS``, then start.
-
-    ``start`` and ``end`` count characters (code points), end exclusive.  Spans of
-    different kinds may overlap.  Null and empty texts have none.
-    """
-    scanned = scan(texts, text_col)
+def _with_spans(texts: DataFrame, text_col: str) -> DataFrame:
+    """Every row of ``texts`` as the column ``row``, with its ``pii_spans``."""
+    scanned = scan(texts.select(F.struct("*").alias("row")), f"row.`{text_col}`")
     found = discover(scanned).groupBy("pii_row").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("pii_found"))
 
     def span(kind: Column, m: Column) -> Column:
@@ -182,8 +178,18 @@ def personal_data(texts: DataFrame, text_col: str = "text") -> DataFrame:
         F.transform("pii_forms", lambda m: span(m["kind"], m)),
         F.coalesce(F.transform("pii_found", lambda m: span(F.lit("identifier"), m)), F.array().cast(PLAIN_SPANS)),
     )
-    joined = scanned.join(found, "pii_row", "left").withColumn("pii_spans", spans)
-    return joined.select(*texts.columns, "pii_spans")
+    return scanned.join(found, "pii_row", "left").select("row", spans.alias("pii_spans"))
+
+
+def personal_data(texts: DataFrame, text_col: str = "text") -> DataFrame:
+    """Every row of ``texts`` with ``pii_spans``: ``kind``, ``start`` and ``end`` by kind as in ``KINDS``, then start.
+
+    ``start`` and ``end`` count characters (code points), end exclusive.  Spans of
+    different kinds may overlap.  Null and empty texts have none.  An old column
+    ``pii_spans`` is replaced; all others stay.
+    """
+    own = [F.col("row")[c].alias(c) for c in texts.columns if c != "pii_spans"]
+    return _with_spans(texts, text_col).select(*own, "pii_spans")
 
 
 def redacted(text: Column, spans: Column) -> Column:
@@ -206,6 +212,6 @@ def redacted(text: Column, spans: Column) -> Column:
 
 
 def without_personal_data(texts: DataFrame, text_col: str = "text") -> DataFrame:
-    """``texts`` with all personal data in ``text_col`` replaced by its kind."""
-    found = personal_data(texts, text_col)
-    return found.withColumn(text_col, redacted(F.col(text_col), F.col("pii_spans"))).select(*texts.columns)
+    """``texts`` with all personal data in ``text_col`` replaced by its kind; all other columns stay."""
+    clean = redacted(F.col("row")[text_col], F.col("pii_spans"))
+    return _with_spans(texts, text_col).select(*[(clean if c == text_col else F.col("row")[c]).alias(c) for c in texts.columns])

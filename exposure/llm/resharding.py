@@ -90,8 +90,9 @@ def reshard(rows: DataFrame, old_shard: Column, size: Column, key: Column, shard
     counts from 0; ``key`` spreads the rows of a shard over its blocks and should differ
     between rows.  The old ``shard`` or ``slot`` column of the rows, if any, is replaced.
     """
-    placed = rows.withColumns({"_old": old_shard.cast("int"), "_block": F.pmod(F.xxhash64(key), F.lit(BLOCKS)).cast("int")})
-    blocks = placed.groupBy("_old", "_block").agg(F.sum(size).alias("size"), F.count("*").alias("n")).toPandas()
+    block = F.pmod(F.xxhash64(key), F.lit(BLOCKS)).cast("int")
+    placed = rows.select(F.struct("*").alias("row"), old_shard.cast("int").alias("_old"), block.alias("_block"), key.alias("key"), size.alias("size"))
+    blocks = placed.groupBy("_old", "_block").agg(F.sum("size").alias("size"), F.count("*").alias("n")).toPandas()
     blocks = blocks.sort_values(["_old", "_block"]).reset_index(drop=True)
     blocks["_to"] = assign_blocks(blocks["_old"].to_numpy(np.int64), blocks["size"].to_numpy(np.int64), shards)
     by_shard = blocks.groupby("_to")
@@ -102,13 +103,10 @@ def reshard(rows: DataFrame, old_shard: Column, size: Column, key: Column, shard
         blocks[["_old", "_block", "_to", "_file", "_first"]].to_numpy(np.int64).tolist(), "_old int, _block int, _to int, _file int, _first long"
     )
     # The rows are dealt out once, by the file that they go to.
-    within = F.row_number().over(Window.partitionBy("_to", "_file").orderBy(key)) - 1
-    return (
-        placed.join(F.broadcast(plan), ["_old", "_block"])
-        .withColumn("_place", within)
-        .withColumns({"shard": F.col("_to"), "slot": F.col("_first") + F.col("_place")})
-        .drop("_old", "_block", "_place", "_to", "_file", "_first")
-    )
+    within = F.row_number().over(Window.partitionBy("_to", "_file").orderBy("key")) - 1
+    own = [F.col("row")[c].alias(c) for c in rows.columns if c not in ("shard", "slot")]
+    numbered = placed.join(F.broadcast(plan), ["_old", "_block"]).withColumn("place", within)
+    return numbered.select(*own, F.col("_to").alias("shard"), (F.col("_first") + F.col("place")).alias("slot"))
 
 
 def write_changed_shards(resharded: DataFrame, old_shard: str, folder: str) -> list[int]:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -153,10 +153,11 @@ class PieceEncoder:
         return [data[start + 1 : end] for start, end in zip(ends, ends[1:])]
 
 
-@lru_cache(maxsize=1)
-def encoder(model: bytes) -> PieceEncoder:
-    """The encoder of a model, kept between the tasks of a Python worker."""
-    return PieceEncoder(model)
+def encoder(shared: dict) -> PieceEncoder:
+    """The encoder of a broadcast ``model``, kept there between the tasks of a Python worker."""
+    if "encoder" not in shared:
+        shared["encoder"] = PieceEncoder(shared["model"])
+    return shared["encoder"]
 
 
 def encode(texts: DataFrame, model: bytes, text_col: str = "text", with_check: bool = False) -> DataFrame:
@@ -170,8 +171,10 @@ def encode(texts: DataFrame, model: bytes, text_col: str = "text", with_check: b
     if with_check:
         schema = schema.add("decoded_crc32", T.LongType())
 
+    shared = texts.sparkSession.sparkContext.broadcast({"model": model})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(model)
+        own = encoder(shared.value)
         for batch in batches:
             lengths = pc.fill_null(pc.binary_length(batch.column(len(kept))), 0).to_numpy(zero_copy_only=False)
             portion = np.cumsum(lengths, dtype=np.int64) // TEXT_PORTION
@@ -191,9 +194,11 @@ def encode(texts: DataFrame, model: bytes, text_col: str = "text", with_check: b
 def decode(coded: DataFrame, model: bytes, ids_col: str = "piece_ids") -> DataFrame:
     """Every row of ``coded`` with the ``text`` that its ids stand for; control pieces and null give nothing."""
 
+    shared = coded.sparkSession.sparkContext.broadcast({"model": model})
+
     @F.pandas_udf("string")
     def text_of(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = encoder(model)
+        own = encoder(shared.value)
         for part in parts:
             ids = [np.empty(0, np.int32) if i is None else np.asarray(i, np.int32) for i in part]
             yield pd.Series([text.decode(errors="replace") for text in own.decode(ids)], dtype=object)

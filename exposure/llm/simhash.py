@@ -25,8 +25,11 @@ from pyspark.sql import functions as F
 
 from exposure.llm.components import connected_components
 from exposure.llm.storage import stored
+from exposure.operators.skew import HOT_KEY_BUCKETS, hot_keys, salted_join
 
 BITS = 64
+# A fingerprint with more rows than this, and more than one in 2,000 of all rows, is spread over tasks when rows are joined with it.
+HOT_ROWS = 1000
 BLOCKS = ((0, 22), (22, 43), (43, 64))
 
 
@@ -122,22 +125,24 @@ def near_duplicates(texts: DataFrame, id_col: str = "doc_id", text_col: str = "t
     keeps its row and never names a component unless all its members' ids are null.
     """
     rows = stored(fingerprints(texts, id_col, text_col, words))
-    prints = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("first")))
+    prints = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count("*").alias("rows")))
     groups = connected_components(similar_fingerprints(prints.select("fingerprint"), max_bits))
     members = groups.select(F.col("node").alias("fingerprint"), "root").join(prints, "fingerprint")
     smallest = members.groupBy("root").agg(F.min("first").alias("smallest"))
     linked = groups.join(smallest, "root").select(F.col("node").alias("fingerprint"), "smallest")
     named = prints.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("smallest", "first").alias("component"))
-    return rows.join(named, "fingerprint").select("id", "fingerprint", "component")
+    # Copies of one text, and all texts without words, share a fingerprint; those with many rows are spread over tasks.
+    hot = hot_keys(prints.select("fingerprint", "rows"), ["fingerprint"], HOT_ROWS)
+    return salted_join(rows, named, ["fingerprint"], hot, "id", HOT_KEY_BUCKETS).select("id", "fingerprint", "component")
 
 
 def without_near_duplicates(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4, max_bits: int = 4) -> DataFrame:
     """The rows of ``texts`` with one of each group of near duplicates: that with the smallest id.
 
-    Of rows that repeat this id, one stays.
+    Of rows that repeat this id, one stays.  All columns stay as they are.
     """
-    order = F.struct(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"))
-    rows = stored(texts.withColumn("_order", order))
-    groups = near_duplicates(rows, "_order", text_col, words, max_bits)
-    dropped = groups.where("id <> component").select(F.col("id.row").alias("_row"))
-    return rows.withColumn("_row", F.col("_order.row")).join(dropped, "_row", "left_anti").select(*texts.columns)
+    rows = stored(texts.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
+    ordered = rows.select(F.struct(F.col("row")[id_col].alias("id"), "number").alias("id"), F.col("row")[text_col].alias("text"))
+    groups = near_duplicates(ordered, "id", "text", words, max_bits)
+    dropped = groups.where("id <> component").select(F.col("id.number").alias("number"))
+    return rows.join(dropped, "number", "left_anti").select("row.*")

@@ -60,45 +60,51 @@ def top_k(vectors: DataFrame, id_col: str, vector_col: str, is_query: Column, k:
 
     ``vector_col`` holds whole numbers.  Every row but the query's own is a candidate
     if its vector has the query's length.  Rows with a null id or an unusable vector
-    take no part; of rows that repeat an id, the smallest vector counts.
+    take no part.  Rows that repeat an id are queries and candidates of their own.
 
     Queries and candidates are dealt into groups of about ``GROUP`` rows, and each
     pair of groups is one task's work.
     """
     rows = stored(
-        vectors.where(F.col(id_col).isNotNull() & usable(F.col(vector_col).cast("array<double>")))
-        .groupBy(F.col(id_col).alias("id"))
-        .agg(F.min(vector_col).alias("vector"))
-        .withColumn("size", F.size("vector"))
+        vectors.where(F.col(id_col).isNotNull() & usable(F.col(vector_col).cast("array<double>"))).select(
+            F.col(id_col).alias("id"),
+            F.monotonically_increasing_id().alias("number"),
+            F.col(vector_col).alias("vector"),
+            F.size(vector_col).alias("size"),
+            F.coalesce(is_query, F.lit(False)).alias("asked"),
+        )
     )
-    asked = rows.withColumnRenamed("id", id_col).where(is_query).withColumnRenamed(id_col, "id")
+    asked = rows.where("asked")
     parts, asked_parts = (max(1, -(-df.count() // GROUP)) for df in (rows, asked))
 
     def every(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
     def part(n: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+        return F.pmod(F.xxhash64("number"), F.lit(n)).cast("int")
 
-    left = asked.select("id", "vector", "size", part(asked_parts).alias("q"), every(parts).alias("c"))
-    right = rows.select("id", "vector", "size", part(parts).alias("c"), every(asked_parts).alias("q"))
+    left = asked.select("id", "number", "vector", "size", part(asked_parts).alias("q"), every(parts).alias("c"))
+    right = rows.select("id", "number", "vector", "size", part(parts).alias("c"), every(asked_parts).alias("q"))
 
     def search(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [np.empty((0, 4), np.int64)]
         if len(queries) and len(candidates):
             a, b = np.array(queries["vector"].tolist(), np.float64), np.array(candidates["vector"].tolist(), np.float64)
-            own, ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
+            own, numbers = queries[["id", "number"]].to_numpy(np.int64), candidates["number"].to_numpy()
+            ids = candidates["id"].to_numpy()
             for start in range(0, len(a), 256):
                 # One more than asked for, as the query itself is among the candidates.
                 row, column, score = best_of_block(a[start : start + 256], b, k + 1)
-                keep = own[start + row] != ids[column]
-                found.append(pd.DataFrame({"query_id": own[start + row[keep]], "id": ids[column[keep]], "score": score[keep].astype(np.int64)}))
-        if not found:
-            return pd.DataFrame({c: pd.Series(dtype="int64") for c in ("query_id", "id", "score")})
-        best = pd.concat(found).sort_values(["query_id", "score", "id"], ascending=[True, False, True])
-        return best.groupby("query_id").head(k)
+                keep = own[start + row, 1] != numbers[column]
+                row, column, score = row[keep], column[keep], score[keep].astype(np.int64)
+                # Very many candidates may tie, so each portion keeps only what it needs.
+                order = np.lexsort((ids[column], -score, row))
+                row, column, score = row[order], column[order], score[order]
+                best = np.arange(len(row)) - np.searchsorted(row, row) < k
+                found.append(np.column_stack([own[start + row[best]], ids[column[best]], score[best]]))
+        return pd.DataFrame(np.concatenate(found), columns=["query_id", "number", "id", "score"])
 
     keys = ("size", "q", "c")
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query_id long, id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query_id long, number long, id long, score long")
+    rank = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -1,6 +1,7 @@
 """Operators on web pages, vectors and word pieces, against brute force and on odd rows.  All pages are made up."""
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -47,6 +48,23 @@ def test_the_host_decides_whether_a_part_is_the_article(spark):
     assert all("story" in r.main_text and "reply" not in r.main_text for r in found)
 
 
+@pytest.mark.parametrize("comments", [
+    '<section id="comments"><h2>Replies</h2>{}</section>', '<div class="comments">{}</div>', '<div class="comments-area"><ol class="comment-list"><li>{}</ol></div>',
+    '<ul class="user-comments">{}</ul>', '<div id="disqus_thread">{}</div>', '<article class="comment">{}</article>',
+])
+@pytest.mark.parametrize("template", [
+    '<body><article class="post">{0}{1}</article></body>', '<body><div class="content has-comments">{0}</div>{1}</body>',
+    '<html><body class="comments-open"><main><div class="story-text">{0}</div>{1}</main></body></html>',
+])
+def test_reader_comments_never_stay(spark, template, comments):
+    """Short articles with comments six times as long, on every page of a host."""
+    articles = [[f"Part {n} of story {page} is told in this paragraph." for n in range(2)] for page in range(6)]
+    reply = comments.format("<p>A reader says something here, at quite some length.</p>" * 12)
+    pages = [(page, "//a/", template.format("".join(f"<p>{p}</p>" for p in own), reply)) for page, own in enumerate(articles)]
+    found = {r.page_id: r.main_text for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {page: "\n".join(own) for page, own in enumerate(articles)}
+
+
 @pytest.mark.parametrize("attributes", ["title=it's", "it's", 'title="a"b"', "title=a='b", "title = 'a > b'", 'title="a > b"/'])
 def test_a_stray_quote_does_not_reach_past_its_tag(attributes):
     assert main_text(f"<p {attributes}>The first paragraph.</p><p>It's the second.</p>", None) == "The first paragraph.\nIt's the second."
@@ -97,6 +115,31 @@ def test_top_k_matches_brute_force(spark):
         assert own["id"].tolist() == best and own["score"].tolist() == score[best].tolist()
 
 
+def test_rows_that_repeat_an_id_are_searched_alike(spark):
+    rows = spark.createDataFrame([(1, [5]), (1, [9]), (20, [1]), (20, [2])], "v long, e array<long>")
+    found = top_k(rows, "v", "e", F.col("v") == 20, k=2).collect()
+    assert sorted((r.query_id, r["rank"], r.id, r.score) for r in found) == [(20, 1, 1, 9), (20, 1, 1, 18), (20, 2, 1, 5), (20, 2, 1, 10)]
+
+
+def peak_mb(work):
+    """The most memory that Python and numpy hold at once while ``work`` runs."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_many_close_vectors_take_little_memory():
+    rng = np.random.default_rng(9)
+    rows = np.ones((6000, 32)) + rng.normal(size=(6000, 32)) * 0.14
+    found = []
+    assert peak_mb(lambda: found.extend(links_within(rows, None, np.ones(6000, np.int64), 0.98))) < 600
+    unit = rows / np.linalg.norm(rows, axis=1)[:, None]
+    assert (found[0] == (unit @ unit.T >= 0.98).sum(1)).all()
+
+
 def test_pieces_match_the_library_and_decode(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()

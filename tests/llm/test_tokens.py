@@ -14,7 +14,7 @@ sentencepiece = pytest.importorskip("sentencepiece")
 
 from exposure.llm import packing
 from exposure.llm.alignment import align_tokens, groups
-from exposure.llm.best_fit import Places, pack_whole, plan
+from exposure.llm.best_fit import find_places, pack_whole, place_table, plan
 from exposure.llm.queries import token_alignment, tokenizer_file, whole_documents_packed
 
 ODD = [None, "", " ", "word", "  two  spaces ", "\nline\n\nends\n", "é😀 ẞ\x1c\x85\xa0.", "<|endoftext|> and <s>", "a▁b", "x" * 20_000, "a b\n" * 9_000, "it's 12.5%!"]
@@ -71,10 +71,10 @@ def test_every_piece_gets_a_place_of_its_own(lengths):
         assert sum(length * each for length, each in configuration) <= 16
         held.update({length: each * copies for length, each in configuration})
     assert held == Counter(lengths)
-    places, used = Places(chosen, 16), set()
+    places, used = place_table(chosen, 16), set()
     for length, number in lengths.items():
         rank = np.arange(min(number, 500))
-        for sequence, offset in zip(*places.find(np.full(len(rank), length), rank)):
+        for sequence, offset in zip(*find_places(places, np.full(len(rank), length), rank)):
             own = {(int(sequence), int(offset) + i) for i in range(length)}
             assert offset + length <= 16 and not own & used
             used |= own
