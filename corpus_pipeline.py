@@ -25,15 +25,16 @@ LEAST_QUALITY = 0.3
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or in none of the languages that the documents name; fill in missing languages."""
-    found = docs.withColumn("_found", language_of(F.col("text"), learn_profiles(docs, "text", "lang")))
-    kept = found.where((F.col("_found.lang") != UNDETERMINED) & (F.col("_found.score") >= LEAST_AGREEMENT))
-    return kept.withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("row"), language_of(F.col("text"), learn_profiles(docs, "text", "lang")).alias("found"))
+    kept = found.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= LEAST_AGREEMENT))
+    return kept.select(F.col("row").withField("lang", F.coalesce("row.lang", "found.lang")).alias("row")).select("row.*")
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score below the limit of the quality classifier."""
     model = learn_quality(docs, read_table(spark, sf_dir, "labels"), "doc_id", "text", "quality")
-    return docs.withColumn("_score", quality_of(F.col("text"), model)).where(F.col("_score") >= LEAST_QUALITY).select(*docs.columns)
+    scored = docs.select(F.struct("*").alias("row"), quality_of(F.col("text"), model).alias("score"))
+    return scored.where(F.col("score") >= LEAST_QUALITY).select("row.*")
 
 
 def once_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
