@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 from sentencepiece import SentencePieceProcessor
 
-from exposure.llm.byte_pairs import CUTS, ByteTokenizer
+from exposure.llm.byte_pairs import CUTS, ByteTokenizer, runs_of_words
 from exposure.llm.packing import portions
 from exposure.llm.storage import stored
 
@@ -44,7 +44,7 @@ def groups(ends_a: list[int], ends_b: list[int]) -> list[tuple[slice, slice]]:
 class Aligner:
     """Groups of byte-pair ids and SentencePiece ids over texts that start with a space."""
 
-    def __init__(self, ranks: bytes, model: bytes, most: int = 500_000) -> None:
+    def __init__(self, ranks: bytes, model: bytes, most: int = 250_000) -> None:
         self.bytes, self.pieces, self.most = ByteTokenizer(ranks), SentencePieceProcessor(model_proto=model), most
         library = self.pieces
         self.spelled = [
@@ -57,19 +57,34 @@ class Aligner:
             raise ValueError("the pieces must have spaces only at their start and no line ends, as texts are cut there")
         self.known: dict[str, tuple[int, int, str, bytes] | None] = {}
 
-    def align(self, part: str) -> tuple[int, int, str, bytes] | None:
-        """Counts of both kinds of ids, the groups as text, and the linked pairs; None if a tokenizer changes the part."""
-        a = self.bytes.word_ids(part)
+    def _learn(self, parts: list[str]) -> None:
+        """Align new parts as one text: counts of both kinds of ids, the groups as text, and the linked pairs.
+
+        None stands for a part that a tokenizer changes, found by trying ever fewer parts.
+        """
+        text = "".join(parts)
+        a = self.bytes.encode(text).tolist()
         # The model puts a space in front by itself, as a piece of its own before a line end.
-        b = self.pieces.encode(part[1:]) if part[0] == " " else self.pieces.encode(part)[1:]
-        token_bytes = self.bytes.token_bytes
-        spelled_a, spelled_b = [token_bytes[i] for i in a], [self.spelled[i] for i in b]
-        if not b"".join(spelled_a) == b"".join(spelled_b) == part.encode():
-            return None
-        found = groups(*(list(accumulate(map(len, spelled))) for spelled in (spelled_a, spelled_b)))
-        written = ";".join(",".join(map(str, a[x])) + "|" + ",".join(map(str, b[y])) for x, y in found)
-        links = np.array([(a[x.stop - 1] << ID_BITS) + b[y.stop - 1] for x, y in found], "<i8")
-        return len(a), len(b), written, links.tobytes()
+        b = self.pieces.encode(text[1:]) if text[0] == " " else self.pieces.encode(text)[1:]
+        if b"".join(map(self.spelled.__getitem__, b)) != text.encode():
+            if len(parts) == 1:
+                self.known[text] = None
+            else:
+                self._learn(parts[: len(parts) // 2])
+                self._learn(parts[len(parts) // 2 :])
+            return
+        ends_a = self.bytes.sizes[a].cumsum().tolist()
+        found = groups(ends_a, list(accumulate(map(len, map(self.spelled.__getitem__, b)))))
+        text_a, text_b = list(map(str, a)), list(map(str, b))
+        written = [f"{','.join(text_a[x])}|{','.join(text_b[y])}" for x, y in found]
+        last_a, last_b = (np.array([own.stop for own in side]) - 1 for side in zip(*found))
+        links = ((np.array(a)[last_a] << ID_BITS) + np.array(b)[last_b]).astype("<i8").tobytes()
+        # A part ends where both tokenizers do, so it has whole groups.
+        ends = np.searchsorted(np.array(ends_a)[last_a], np.cumsum([len(part.encode()) for part in parts]))
+        first, after_a, after_b = 0, 0, 0
+        for part, end, until_a, until_b in zip(parts, (ends + 1).tolist(), (last_a[ends] + 1).tolist(), (last_b[ends] + 1).tolist()):
+            self.known[part] = (until_a - after_a, until_b - after_b, ";".join(written[first:end]), links[8 * first : 8 * end])
+            first, after_a, after_b = end, until_a, until_b
 
     def parts(self, texts: list[str]) -> Iterator[list[tuple[int, int, str, bytes]]]:
         """The aligned parts of each text; none if it is empty or a tokenizer changes it."""
@@ -78,9 +93,10 @@ class Aligner:
         if len(self.known) + len(new) > self.most:
             self.known.clear()
             new = set().union(*cut)
-        self.known.update((part, self.align(part)) for part in new)
+        for run in runs_of_words(new):
+            self._learn(run)
         for own in cut:
-            found = [self.known[part] for part in own]
+            found = list(map(self.known.__getitem__, own))
             yield [] if None in found else found
 
 
