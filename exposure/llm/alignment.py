@@ -44,7 +44,7 @@ def groups(ends_a: list[int], ends_b: list[int]) -> list[tuple[slice, slice]]:
 class Aligner:
     """Groups of byte-pair ids and SentencePiece ids over texts that start with a space."""
 
-    def __init__(self, ranks: bytes, model: bytes, most: int = 250_000) -> None:
+    def __init__(self, ranks: bytes, model: bytes, most: int = 150_000) -> None:
         self.bytes, self.pieces, self.most = ByteTokenizer(ranks), SentencePieceProcessor(model_proto=model), most
         library = self.pieces
         self.spelled = [
