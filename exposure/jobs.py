@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from exposure.functions.columns import resolve_as_of
 from exposure.operators import coverage, locations, policies, premium, quality
 from exposure.plans import rate_sheet as sheet
-from exposure.plans import accounts, clients, history, month_end, reports
+from exposure.plans import accounts, clients, history, month_end, peaks, refresh, reports
 from exposure.rules import DEFAULT_RULES, Rules
 from exposure.session import work_folder
 from exposure.sources import ingest, sinks, storage
@@ -398,6 +398,16 @@ def exposure_cube(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataF
     return reports.exposure_cube(_open(spark, folder), resolve_as_of(spark, as_of))
 
 
+def peak_exposure_by_state(spark: SparkSession, folder: str, first_day: AsOf = None, last_day: AsOf = None) -> DataFrame:
+    """The highest insured contents of each state on any day of a period, and when.
+
+    The period defaults to the year that ends with the first day of the current month.
+    """
+    last = resolve_as_of(spark, last_day)
+    first = resolve_as_of(spark, first_day) if first_day is not None else last - dt.timedelta(days=365)
+    return peaks.peak_exposure_by_state(_open(spark, folder), first, last)
+
+
 def renewal_retention_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Expiring and renewed policies per month and product."""
     return policies.renewal_retention_by_month(_open(spark, folder))
@@ -412,6 +422,12 @@ def rate_sheet_staged(spark: SparkSession, folder: str, as_of: AsOf = None, resu
     return history.rate_sheet_staged(_open(spark, folder), resolve_as_of(spark, as_of), staging, resume=resume)
 
 
+def rate_sheet_refresh(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Bring the sheet stored for ``folder`` up to date, computing only policy numbers that changed."""
+    root = output_folder(spark, "rate_sheet_refresh", folder)
+    return refresh.refresh_sheet(_open(spark, folder), resolve_as_of(spark, as_of), root)
+
+
 def rate_sheet_monthly_backfill(
     spark: SparkSession, folder: str, first_month: AsOf = None, last_month: AsOf = None, redo: bool = False
 ) -> DataFrame:

@@ -149,7 +149,7 @@ def populated_attribute_values(src: Sources) -> DataFrame:
     return src.location_properties.filter(is_populated("value"))
 
 
-def _attribute_kinds(src: Sources, rules: Rules) -> DataFrame:
+def attribute_kinds(src: Sources, rules: Rules) -> DataFrame:
     """Definition ids of the four amount attributes, tagged with their kind."""
     names = {
         "contents": rules.contents_attribute,
@@ -176,7 +176,7 @@ def attribute_maxima(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     populated values only.  Partial aggregation runs before the shuffle, so a
     location with many edits sends one row per task.
     """
-    rows = src.location_properties.join(_attribute_kinds(src, rules), "definition_id").select(
+    rows = src.location_properties.join(attribute_kinds(src, rules), "definition_id").select(
         F.col("instance_id").alias("location_id"), "kind", "value"
     )
     fail = rules.bad_number_fails

@@ -8,6 +8,7 @@ is or is not on the sheet.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,15 @@ def rate_sheet_by_policy_key(src: Sources, as_of: dt.date, number: str, rules: R
 def account_sources(src: Sources, number: Column) -> Sources:
     """The source tables with the rows of one policy number only, so that nothing else is joined or aggregated."""
     one = policy_key() == policy_key(number)
-    policies = src.policies.filter(one)
+    return sources_of_numbers(src, lambda table: table.filter(one))
+
+
+def sources_of_numbers(src: Sources, keep: Callable[[DataFrame], DataFrame]) -> Sources:
+    """The source tables with only what belongs to some policy numbers.
+
+    ``keep`` reduces a table with a ``policy_number`` column to the rows of these numbers.
+    """
+    policies = keep(src.policies)
     held = policies.select("policy_id")
     locations = src.risk_locations.join(held, "policy_id", "left_semi")
     parts = src.coverage_parts.join(held, "policy_id", "left_semi")
@@ -51,8 +60,8 @@ def account_sources(src: Sources, number: Column) -> Sources:
         policy_limits=of_parts(src.policy_limits),
         deductibles=of_parts(src.deductibles),
         insured_names=src.insured_names.join(held, "policy_id", "left_semi").select(src.insured_names.columns),
-        premium_ledger=src.premium_ledger.filter(one),
-        policy_register=src.policy_register.filter(one),
+        premium_ledger=keep(src.premium_ledger),
+        policy_register=keep(src.policy_register),
     )
 
 
