@@ -13,9 +13,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from exposure.functions.columns import resolve_as_of
-from exposure.operators import coverage, locations, policies, premium, quality
+from exposure.operators import addresses, coverage, locations, policies, premium, quality
 from exposure.plans import rate_sheet as sheet
-from exposure.plans import accounts, clients, history, month_end, peaks, refresh, reports
+from exposure.plans import accounts, clients, history, month_end, peaks, pricing, refresh, reports, summaries
 from exposure.rules import DEFAULT_RULES, Rules
 from exposure.session import work_folder
 from exposure.sources import ingest, sinks, storage
@@ -408,6 +408,24 @@ def peak_exposure_by_state(spark: SparkSession, folder: str, first_day: AsOf = N
     return peaks.peak_exposure_by_state(_open(spark, folder), first, last)
 
 
+def similar_addresses(spark: SparkSession, folder: str, min_similarity: float = addresses.MIN_SIMILARITY) -> DataFrame:
+    """Pairs of sites that are probably the same building written differently."""
+    return addresses.similar_addresses(_open(spark, folder), min_similarity)
+
+
+def premium_development(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Premium by starting quarter and age, booked and projected; by default at the start of the current quarter."""
+    date = resolve_as_of(spark, as_of)
+    if as_of is None:
+        date = _months_before(date, (date.month - 1) % 3)
+    return premium.premium_development(_open(spark, folder), date)
+
+
+def expected_premium(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Each account's gross premium beside what accounts like it pay."""
+    return pricing.expected_premium(_open(spark, folder), resolve_as_of(spark, as_of))
+
+
 def renewal_retention_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Expiring and renewed policies per month and product."""
     return policies.renewal_retention_by_month(_open(spark, folder))
@@ -449,6 +467,18 @@ def rate_sheet_history_merge(spark: SparkSession, folder: str, as_of: AsOf = Non
     return history.rate_sheet_history_merge(_open(spark, folder), resolve_as_of(spark, as_of), table)
 
 
+def exposure_sketches(spark: SparkSession, folder: str, first_month: AsOf = None, last_month: AsOf = None) -> DataFrame:
+    """Insured locations and quantiles of their contents for every range of months, from one stored summary a month.
+
+    The months default to the current month start and the two before it.
+    """
+    last = resolve_as_of(spark, last_month)
+    first = resolve_as_of(spark, first_month) if first_month is not None else _months_before(last, 2)
+    root = output_folder(spark, "exposure_sketches", folder)
+    summaries.store_summaries(_open(spark, folder), first, last, root)
+    return summaries.exposure_of_ranges(spark, first, last, root)
+
+
 def month_end_close(spark: SparkSession, folder: str, as_of: AsOf = None, premium_folder: str | None = None) -> DataFrame:
     """Run the month end: store ledger, sheet and control totals together, and return the totals.
 

@@ -149,13 +149,12 @@ def normalized_ledger(src: Sources) -> DataFrame:
     )
 
 
-def earned_premium_by_month(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Booked premium by the month and product in which it is earned, past or still to come.
+def premium_by_term(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Booked premium per policy number and booking day, with the term that it belongs to.
 
     An entry belongs to the policy of its number that started last when it was
-    booked, or to the first one if none had started, and is earned evenly over
-    that policy's days.  Premium without a policy that has a valid term keeps a
-    row without month and product, so the rows add up to the booked premium.
+    booked, or to the first one if none had started.  Premium without a policy
+    that has a valid term keeps a row without term.
 
     Entries and policies are first reduced to one row per number and day, so
     the join of a very busy number stays as small as the calendar.
@@ -184,9 +183,22 @@ def earned_premium_by_month(src: Sources, as_of: dt.date, rules: Rules = DEFAULT
     belongs = (F.col("is_first") | (F.col("booked_on") >= F.col("starts_on"))) & (
         F.col("next_start").isNull() | (F.col("booked_on") < F.col("next_start"))
     )
+    same_number = F.col("policy_key") == F.col("term_key")
+    return booked.join(terms.withColumnRenamed("policy_key", "term_key"), same_number & belongs, "left").select(
+        "policy_key", "booked_on", "amount", "starts_on", "ends_on", "division_id"
+    )
+
+
+def earned_premium_by_month(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Booked premium by the month and product in which it is earned, past or still to come.
+
+    Premium is earned evenly over the days of the policy it belongs to (see
+    ``premium_by_term``).  Premium without one keeps a row without month and
+    product, so the rows add up to the booked premium.
+    """
     divisions = src.lookup(DIVISION_SET, "description").select(F.col("code").alias("division_id"), F.col("description").alias("product"))
     per_term = (
-        booked.join(terms.withColumnRenamed("policy_key", "term_key"), (F.col("policy_key") == F.col("term_key")) & belongs, "left")
+        premium_by_term(src, as_of, rules)
         .groupBy("division_id", "starts_on", "ends_on")
         .agg(F.sum("amount").cast("double").alias("amount"))
         .join(divisions, "division_id", "left")
@@ -201,6 +213,54 @@ def earned_premium_by_month(src: Sources, as_of: dt.date, rules: Rules = DEFAULT
     )
 
 
+def premium_development(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How the premium of policies that start in one quarter, a cohort, builds up, and what it will come to.
+
+    One row per cohort and age in quarters.  Up to the quarter before ``as_of`` the premium is
+    what was booked at that age or earlier.  Later ages are projected: from one age to the next,
+    premium grows as it did in all cohorts that have reached that age.
+    """
+    if as_of != as_of.replace(month=(as_of.month - 1) // 3 * 3 + 1, day=1):
+        raise ValueError(f"premium develops by whole quarters, and {as_of} does not start one")
+
+    def quarters(day):
+        return F.year(day) * 4 + F.quarter(day)
+
+    started = F.trunc("starts_on", "quarter")
+    booked = (
+        premium_by_term(src, as_of, rules)
+        .where((F.col("booked_on") < F.lit(as_of)) & (started < F.lit(as_of)))
+        .groupBy(started.alias("cohort"), F.greatest(quarters("booked_on") - quarters(started), F.lit(0)).alias("age"))
+        .agg(F.sum("amount").alias("amount"))
+    )
+    # From here on there is one row per quarter and age, however large the ledger.
+    latest = quarters(F.lit(as_of)) - 1 - quarters("cohort")
+    cohorts = booked.select("cohort").distinct().withColumn("latest", latest)
+    oldest = cohorts.agg(F.max("latest")).scalar()
+    by_age, of_cohort = Window.partitionBy("cohort").orderBy("age"), Window.partitionBy("cohort")
+    until = by_age.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = (
+        cohorts.withColumn("age", F.explode(F.sequence(F.lit(0), oldest)))
+        .join(booked, ["cohort", "age"], "left")
+        .withColumns({
+            "projected": F.col("age") > F.col("latest"),
+            "premium": F.coalesce(F.sum("amount").over(until), F.lit(0)).cast("double"),
+        })
+        .withColumn("before", F.lag("premium").over(by_age))
+    )
+
+    def reached(amount: str):
+        return F.sum(F.when(~F.col("projected"), F.col(amount))).over(Window.partitionBy("age"))
+
+    growth = F.when(reached("before") != 0, reached("premium") / reached("before")).otherwise(1.0)
+    return (
+        known.withColumn("growth", F.when(F.col("projected"), growth).otherwise(1.0))
+        .withColumn("booked", F.max(F.when(F.col("age") == F.col("latest"), F.col("premium"))).over(of_cohort))
+        .withColumn("premium", F.when(F.col("projected"), F.col("booked") * F.product("growth").over(until)).otherwise(F.col("premium")))
+        .select("cohort", "age", "premium", "projected")
+    )
+
+
 def ledger_reversals(src: Sources) -> DataFrame:
     """Every negative ledger entry with the earlier entry of the opposite amount that it cancels, if there is one.
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exposure.functions.columns import MONEY_SUM, TOTAL, cutoff, label_in, policy_key
+from exposure.operators.addresses import SITE, located_sites
 from exposure.operators.coverage import policy_header
 from exposure.operators.policies import in_force_policy_checks, is_rated, term_contains
 from exposure.operators.premium import sum_of_type
@@ -71,23 +72,11 @@ def first_number_on_sheet(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_R
     return in_force_policy_checks(src, as_of, rules).filter(on_sheet).agg(F.min(policy_key())).first()[0] or ""
 
 
-def _plain(c: str):
-    """Text in lower case, without outer spaces and with single inner ones."""
-    return F.regexp_replace(F.trim(F.lower(F.col(c))), " +", " ")
-
-
 def site_accumulation(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Policies, locations and insured contents per street address, over all policies on the sheet.
 
     A location counts once at each of its addresses, with its greatest contents.
     """
-    site = ["street", "city", "postal_code", "country_code"]
-    addresses = (
-        src.addresses.filter(F.trim("street") != "")
-        .select(F.col("parent_id").alias("location_id"), *[_plain(c).alias(c) for c in site])
-        .withColumn("postal_code", F.regexp_replace("postal_code", "^([0-9]{5})-[0-9]{4}$", "$1"))
-        .distinct()
-    )
     insured = (
         rate_sheet(src, as_of, rules, ordered=False)
         .filter(F.col("location_id").isNotNull())
@@ -97,7 +86,7 @@ def site_accumulation(src: Sources, as_of: dt.date, rules: Rules = DEFAULT_RULES
         .select("location_id", "contents", F.posexplode("keys").alias("place", "policy_key"))
     )
     first = F.col("place") == 0
-    return addresses.join(insured, "location_id").groupBy(*site).agg(
+    return located_sites(src).join(insured, "location_id").groupBy(*SITE).agg(
         F.countDistinct("policy_key").alias("policies"),
         F.count_if(first).alias("locations"),
         F.sum(F.when(first, F.col("contents"))).cast(TOTAL).alias("total_contents"),
