@@ -8,6 +8,7 @@ import re
 import pytest
 
 from builders import sources_from_rows
+from exposure.operators import addresses
 from exposure.operators.addresses import located_sites, similar_addresses
 from exposure.sources.tables import read_sources
 
@@ -52,6 +53,29 @@ def test_misspelt_streets_are_found(spark, least):
     assert found(src, least) == want and len(want) > 20
 
 
+@pytest.mark.parametrize("compared", [0, 3])
+def test_crowded_places_give_the_same_pairs(spark, monkeypatch, compared):
+    monkeypatch.setattr(addresses, "ALL_COMPARED", compared)
+    test_misspelt_streets_are_found(spark, 0.6)
+    rng = random.Random(6)
+    names = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(40)]
+    rows = [(n, f"12 {name[:cut]}{rng.choice('xyz')}{name[cut:]} street", None, "York", None, None, "US") for n, (name, cut) in enumerate(itertools.product(names, (2, 7)))]
+    src = sources_from_rows(spark, {"addresses": rows})
+    sites = {tuple(r)[1:] for r in located_sites(src).collect()}
+    assert found(src, 0.6) == all_pairs(sites, 0.6)
+
+
+def test_few_sites_meet_by_their_number_alone(spark):
+    # Two hundred made-up streets in one city, all with the same number and the word "street".
+    rng = random.Random(7)
+    streets = ["1234 " + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) + " street" for _ in range(200)]
+    src = sources_from_rows(spark, {"addresses": [(n, street, None, "York", None, None, "US") for n, street in enumerate(streets)]})
+    meeting = addresses.meeting_sites(located_sites(src).drop("location_id"), 0.6)
+    assert set(meeting.columns) == {*addresses.SITE, "size", "marks", "meeting"}
+    met = [row["count"] for row in meeting.groupBy("meeting").count().collect()]
+    assert sum(n * (n - 1) // 2 for n in met) < 2_000
+
+
 def test_given_addresses_and_none(spark, data_root):
     src = read_sources(spark, os.path.join(data_root, "odd"))
     sites = {tuple(r)[1:] for r in located_sites(src).collect()}
