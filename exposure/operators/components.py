@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from exposure.session import work_folder
 from exposure.sources import storage
+from exposure.sources.tables import shuffled_if_large
 
 # A key's rows are linked in so many parts first, so that a key with very many rows is no single task's work.
 PARTS = 256
@@ -38,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     def written(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+        return shuffled_if_large(spark.read.schema(df.schema).parquet(f"{folder}/{name}"), f"{folder}/{name}")
 
     def rank(c: str, turn: int) -> Column:
         return F.struct(F.xxhash64(F.col(c), F.lit(turn)).alias("h"), F.col(c).alias("node"))

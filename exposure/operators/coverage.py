@@ -46,9 +46,8 @@ def limit_rows(src: Sources) -> DataFrame:
     ``limit_defined`` is true when the kind's code is on the code list, even if
     the list has no description for it, and null otherwise.
     """
-    return src.policy_limits.join(limit_definitions(src), "limit_definition_id", "left").join(
-        policy_parts(src), "coverage_part_id"
-    )
+    limits = src.policy_limits.join(limit_definitions(src), "limit_definition_id", "left")
+    return src.shuffled_if_large(limits, "policy_limits").join(policy_parts(src), "coverage_part_id")
 
 
 def limit_facts(src: Sources) -> DataFrame:
@@ -81,9 +80,8 @@ def part_limit_flags(limits: DataFrame) -> DataFrame:
 
 def raw_limit_kinds(src: Sources) -> DataFrame:
     """Every limit row with its kind, whether or not its part or policy exists."""
-    return src.policy_limits.select("coverage_part_id", "limit_definition_id").join(
-        limit_definitions(src), "limit_definition_id", "left"
-    )
+    limits = src.policy_limits.select("coverage_part_id", "limit_definition_id")
+    return src.shuffled_if_large(limits.join(limit_definitions(src), "limit_definition_id", "left"), "policy_limits")
 
 
 def policies_with_defined_limit(src: Sources) -> DataFrame:
@@ -102,7 +100,7 @@ def deductible_facts(src: Sources) -> DataFrame:
     Only the limits of the deductible's own part count; a part is flagged
     once, from the limit rows aggregated per part.
     """
-    flags = part_limit_flags(limit_rows(src))
+    flags = src.shuffled_if_large(part_limit_flags(limit_rows(src)), "policy_limits")
     return (
         src.deductibles.join(policy_parts(src), "coverage_part_id")
         .join(flags, "coverage_part_id", "left")
@@ -235,7 +233,7 @@ def policy_header(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
             "underwriter_id",
         ),
     )
-    lines = policies.join(policy_limits, "policy_id").withColumn("policy_limit", whole_amount("amount"))
+    lines = policies.join(src.shuffled_if_large(policy_limits, "policy_limits"), "policy_id").withColumn("policy_limit", whole_amount("amount"))
     names = policy_name_choice(src).select("policy_id", "best_name")
     return (
         lines.join(names, "policy_id", "left")

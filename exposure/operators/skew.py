@@ -85,7 +85,8 @@ def salted_join(
     """
     left = salt_big_side(big, keys, hot, spread_by, buckets)
     right = salt_small_side(small, keys, hot, buckets)
-    return left.join(right, [*keys, SALT], how).drop(SALT)
+    # Salting is for rows that are shuffled; what looks small to Spark in compressed files may not be.
+    return left.join(right.hint("merge"), [*keys, SALT], how).drop(SALT)
 
 
 def sites_per_policy(locations: DataFrame) -> DataFrame:

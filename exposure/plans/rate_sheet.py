@@ -132,7 +132,7 @@ def gated_policies(src: Sources) -> DataFrame:
         .distinct()
         .withColumn("listed", F.lit(True))
     )
-    defined = policies_with_defined_limit(src).withColumn("defined", F.lit(True))
+    defined = src.shuffled_if_large(policies_with_defined_limit(src), "policy_limits").withColumn("defined", F.lit(True))
     return (
         src.policies.select("policy_id", "policy_number", norm("policy_number").alias("policy_key"))
         .join(register, "policy_key", "left")
@@ -178,16 +178,20 @@ def sheet_blocks(src: Sources, rules: Rules = DEFAULT_RULES) -> SheetBlocks:
     """The date-independent blocks, as lazy DataFrames."""
     maxima = attribute_maxima(src, rules)
     flags = terrorism_flags(src, rules)
+
+    def of_limits(block: DataFrame) -> DataFrame:
+        return src.shuffled_if_large(block, "policy_limits")
+
     return SheetBlocks(
-        policies=gated_policies(src),
-        perils=maxima.select("location_id", *peril_columns(rules), "flood_number", "has_flood_value"),
-        header=policy_header(src, rules),
-        share=share_percent(src, rules),
-        tria=flags.filter(F.col("kind") == "tria").select("policy_key", F.col("flag").alias("include_tria")),
-        terror=flags.filter(F.col("kind") == "terror").select(
-            "policy_key", F.col("flag").alias("include_terror")
+        policies=src.shuffled_if_large(gated_policies(src), "policies"),
+        perils=src.shuffled_if_large(
+            maxima.select("location_id", *peril_columns(rules), "flood_number", "has_flood_value"), "location_properties"
         ),
-        deductibles=policy_deductibles(src, rules),
+        header=of_limits(policy_header(src, rules)),
+        share=of_limits(share_percent(src, rules)),
+        tria=of_limits(flags.filter(F.col("kind") == "tria").select("policy_key", F.col("flag").alias("include_tria"))),
+        terror=of_limits(flags.filter(F.col("kind") == "terror").select("policy_key", F.col("flag").alias("include_terror"))),
+        deductibles=of_limits(policy_deductibles(src, rules)),
     )
 
 

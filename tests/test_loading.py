@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import d, money, sources_from_rows
 from exposure.functions.columns import guarded_percent
@@ -12,8 +13,9 @@ from exposure.operators.locations import flood_gate_policies
 from exposure.plans.history import merge_into_history, read_history
 from exposure.sources import storage
 from exposure.sources.ingest import ingest_table
+from exposure.sources.schemas import SCHEMAS
 from exposure.sources.sinks import deliver_sheet
-from exposure.sources.tables import read_sources
+from exposure.sources.tables import read_sources, read_table, table_path
 from exposure.streaming.upsert import merge_pending_loads
 
 
@@ -89,3 +91,15 @@ def test_an_unfinished_month_raises_an_error(spark, tmp_path):
     storage.delete(spark, f"{history}/as_of=2026-01-01/_SUCCESS")
     with pytest.raises(RuntimeError, match="2026-01-01"):
         read_history(spark, history)
+
+
+def test_a_table_with_millions_of_small_rows_is_not_broadcast(spark, tmp_path):
+    # Made-up policies: files of a few megabytes, much larger in memory.
+    number = F.concat(F.lit("ABCD-"), F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 16))
+    rows = spark.range(600_000).select(F.col("id").alias("policy_id"), number.alias("policy_number"))
+    made = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS["policies"]])
+    made.write.parquet(table_path(str(tmp_path), "policies"))
+    policies = read_table(spark, str(tmp_path), "policies")
+    others = spark.range(10**9).withColumnRenamed("id", "policy_id")
+    plan = others.join(policies.select("policy_id", "policy_number"), "policy_id")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
