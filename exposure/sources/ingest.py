@@ -22,7 +22,7 @@ from pyspark.sql.types import NumericType
 from exposure.functions.columns import norm
 from exposure.operators.premium import normalized_ledger
 from exposure.sources.schemas import POLICY_ADMIN_TABLES, REQUIRED, SCHEMAS
-from exposure.sources.tables import Sources, read_sources, read_table, table_path
+from exposure.sources.tables import Sources, read_sources, read_table, shuffled_if_large, table_path
 
 REPORT_COLUMNS = ("table_name", "rows_read", "rows_written", "rows_rejected", "repeated_rows")
 
@@ -98,7 +98,7 @@ def write_ledger(src: Sources, path: str) -> DataFrame:
         .parquet(path)
     )
     # An empty ledger leaves no file to take the columns from.
-    return src.spark.read.schema(ledger.schema).parquet(path)
+    return shuffled_if_large(src.spark.read.schema(ledger.schema).parquet(path), path)
 
 
 def ingest_premium_ledger(spark: SparkSession, folder: str, out: str) -> DataFrame:
