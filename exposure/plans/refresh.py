@@ -29,7 +29,7 @@ from exposure.plans.rate_sheet import order_sheet, rate_sheet
 from exposure.rules import DEFAULT_RULES, Rules
 from exposure.sources import storage
 from exposure.sources.schemas import ALL_TABLES
-from exposure.sources.tables import Sources, read_sources, table_path
+from exposure.sources.tables import Sources, read_sources, read_stored, table_path
 
 DIGEST = "decimal(38,0)"
 
@@ -116,7 +116,7 @@ def refresh_sheet(src: Sources, as_of: dt.date, root: str, rules: Rules = DEFAUL
     if published(spark, root, as_of):
         now = spark.read.parquet(f"{folder}/digests")
         changed_numbers(read_closed(spark, root, as_of, "digests"), now).write.parquet(f"{folder}/changed")
-        changed = spark.read.parquet(f"{folder}/changed")
+        changed = read_stored(spark, f"{folder}/changed")
         is_changed = policy_key() == F.col("changed_key")
         own = sources_of_numbers(src, lambda table: table.join(changed, is_changed, "left_semi"))
         # The sheet reads most tables more than once, so they are reduced only once and stored.
