@@ -68,7 +68,7 @@ from exposure.operators.locations import (
 from exposure.operators.premium import policy_premium
 from exposure.operators.skew import HOT_FLAG, hot_keys, salted_join, sites_per_policy, skew_settings
 from exposure.rules import DEFAULT_RULES, Rules
-from exposure.sources.tables import Sources
+from exposure.sources.tables import Sources, read_stored
 
 
 SORT_COLUMNS = ("policy_number", "location_number", "location_id")
@@ -170,7 +170,7 @@ class SheetBlocks:
         for name in self.__dataclass_fields__:
             path = f"{folder.rstrip('/')}/{name}"
             getattr(self, name).write.mode("overwrite").parquet(path)
-            stored[name] = spark.read.parquet(path)
+            stored[name] = read_stored(spark, path)
         return SheetBlocks(**stored)
 
 
