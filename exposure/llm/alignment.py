@@ -1,11 +1,12 @@
 """Align the tokens of two tokenizers over the same texts.
 
 Both cut a text into byte ranges.  The offsets where a token of each ends are found by
-intersecting the sets of all ends; in order, they slice the two lists of ids into groups
+intersecting the lists of all ends; in order, they slice the two lists of ids into groups
 that cover the same bytes.  The last tokens of a group end together, which links them.
 
 Texts are handled in parts that neither tokenizer joins across, and most parts repeat,
-so the groups of each part are kept.  How often two ids are linked in all texts is
+so the groups of each part are kept.  Many parts are aligned and looked up at once, as
+columns, so that little is done for each id by itself.  How often two ids are linked in all texts is
 counted with Spark.  It is looked up again for each portion of documents, which needs the
 counts of the pairs in that portion only.
 """
@@ -13,11 +14,11 @@ counts of the pairs in that portion only.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,14 +32,21 @@ from exposure.llm.storage import stored
 
 SPACE = "▁"
 ID_BITS = 32
+# What is kept of each part: its numbers of ids, its groups as text with a semicolon behind each, and its linked pairs.
+PARTS = pa.schema({"n_a": pa.int64(), "n_b": pa.int64(), "groups": pa.large_binary(), "links": pa.large_list(pa.int64())})
+NOTHING = pa.scalar(b"", pa.large_binary())
+
+
+def shared_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
+    """The offsets where a token of each list ends, in order."""
+    return np.intersect1d(ends_a, ends_b, assume_unique=True)
 
 
 def groups(ends_a: list[int], ends_b: list[int]) -> list[tuple[slice, slice]]:
     """Slices of two token lists between the offsets where a token of each ends."""
-    after_a, after_b = ({end: n for n, end in enumerate(ends, 1)} for ends in (ends_a, ends_b))
-    shared = sorted(after_a.keys() & after_b.keys())
-    cuts = [(0, 0), *((after_a[end], after_b[end]) for end in shared)]
-    return [(slice(a, c), slice(b, d)) for (a, b), (c, d) in zip(cuts, cuts[1:])]
+    shared = shared_ends(ends_a, ends_b)
+    cuts_a, cuts_b = ([0, *np.searchsorted(ends, shared, "right").tolist()] for ends in (ends_a, ends_b))
+    return list(zip(map(slice, cuts_a, cuts_a[1:]), map(slice, cuts_b, cuts_b[1:])))
 
 
 class Aligner:
@@ -55,49 +63,91 @@ class Aligner:
         ]
         if any(b" " in spelled.lstrip(b" ") or b"\n" in spelled[1:] for spelled in self.spelled):
             raise ValueError("the pieces must have spaces only at their start and no line ends, as texts are cut there")
-        self.known: dict[str, tuple[int, int, str, bytes] | None] = {}
-
-    def _learn(self, parts: list[str]) -> None:
-        """Align new parts as one text: counts of both kinds of ids, the groups as text, and the linked pairs.
-
-        None stands for a part that a tokenizer changes, found by trying ever fewer parts.
-        """
+        self.sizes = np.array(list(map(len, self.spelled)), np.int64)
+        # Every id as text twice: with the mark between ids, and with the one behind the last id of its kind in a group.
+        kinds = (len(self.bytes.sizes), "|"), (len(self.sizes), ";")
+        self.written = pa.array([f"{i}{mark}".encode() for count, last in kinds for i in range(count) for mark in (",", last)], pa.large_binary())
+        # The row of each part in the store; -1 stands for a part that a tokenizer changes.
+        self.known: dict[str, int] = {}
+        self.store = PARTS.empty_table()
+
+    def _encode(self, parts: list[str]) -> Iterator[tuple[list[str], np.ndarray, list[int]]]:
+        """New parts with both kinds of ids, encoded as one text.  Parts that a tokenizer changes are found by trying ever fewer parts."""
         text = "".join(parts)
-        a = self.bytes.encode(text).tolist()
         # The model puts a space in front by itself, as a piece of its own before a line end.
         b = self.pieces.encode(text[1:]) if text[0] == " " else self.pieces.encode(text)[1:]
-        if b"".join(map(self.spelled.__getitem__, b)) != text.encode():
-            if len(parts) == 1:
-                self.known[text] = None
-            else:
-                self._learn(parts[: len(parts) // 2])
-                self._learn(parts[len(parts) // 2 :])
+        if b"".join(map(self.spelled.__getitem__, b)) == text.encode():
+            yield parts, self.bytes.encode(text), b
+        elif len(parts) == 1:
+            self.known[text] = -1
+        else:
+            yield from self._encode(parts[: len(parts) // 2])
+            yield from self._encode(parts[len(parts) // 2 :])
+
+    def _learn(self, words: Iterable[str]) -> None:
+        """Add new parts to the store."""
+        encoded = []
+        for run in runs_of_words(words):
+            encoded += self._encode(run)
+            # Those that are encoded alone wait for the next run, as each call costs much for a few ids.
+            if len(run) > 1:
+                self._keep(encoded)
+                encoded = []
+        self._keep(encoded)
+
+    def _keep(self, encoded: list[tuple[list[str], np.ndarray, list[int]]]) -> None:
+        """Align encoded parts, as if they followed each other in one text, and store them."""
+        if not encoded:
             return
-        ends_a = self.bytes.sizes[a].cumsum().tolist()
-        found = groups(ends_a, list(accumulate(map(len, map(self.spelled.__getitem__, b)))))
-        text_a, text_b = list(map(str, a)), list(map(str, b))
-        written = [f"{','.join(text_a[x])}|{','.join(text_b[y])}" for x, y in found]
-        last_a, last_b = (np.array([own.stop for own in side]) - 1 for side in zip(*found))
-        links = ((np.array(a)[last_a] << ID_BITS) + np.array(b)[last_b]).astype("<i8").tobytes()
+        parts = [part for own, _, _ in encoded for part in own]
+        a, b = (np.concatenate([np.asarray(ids, np.int64) for ids in side]) for side in list(zip(*encoded))[1:])
+        ends_a, ends_b = self.bytes.sizes[a].cumsum(), self.sizes[b].cumsum()
+        shared, ends = shared_ends(ends_a, ends_b), np.append(ends_a, ends_b)
+        group = np.searchsorted(shared, ends)
+        last = shared[group] == ends
+        links = (a[last[: len(a)]] << ID_BITS) + b[last[len(a) :]]
+        # Sorted by group, the ids keep their order, with those of the byte pairs first.
+        order = np.argsort(group, kind="stable")
+        written = self.written.take(pa.array((2 * np.append(a, b + len(self.bytes.sizes)) + last)[order]))
         # A part ends where both tokenizers do, so it has whole groups.
-        ends = np.searchsorted(np.array(ends_a)[last_a], np.cumsum([len(part.encode()) for part in parts]))
-        first, after_a, after_b = 0, 0, 0
-        for part, end, until_a, until_b in zip(parts, (ends + 1).tolist(), (last_a[ends] + 1).tolist(), (last_b[ends] + 1).tolist()):
-            self.known[part] = (until_a - after_a, until_b - after_b, ";".join(written[first:end]), links[8 * first : 8 * end])
-            first, after_a, after_b = end, until_a, until_b
-
-    def parts(self, texts: list[str]) -> Iterator[list[tuple[int, int, str, bytes]]]:
-        """The aligned parts of each text; none if it is empty or a tokenizer changes it."""
+        part_ends = np.cumsum([len(part.encode()) for part in parts])
+        after_a, after_b, after = (np.append(0, np.searchsorted(own, part_ends) + 1) for own in (ends_a, ends_b, shared))
+        columns = [
+            np.diff(after_a),
+            np.diff(after_b),
+            pc.binary_join(pa.LargeListArray.from_arrays(after_a + after_b, written), NOTHING),
+            pa.LargeListArray.from_arrays(after, links),
+        ]
+        self.known.update(zip(parts, range(self.store.num_rows, self.store.num_rows + len(parts))))
+        self.store = pa.concat_tables([self.store, pa.table(columns, schema=PARTS)])
+
+    def align(self, texts: list[str]) -> list[pa.Array]:
+        """For each text the numbers of ids and groups, the digest of its groups, and its linked pairs.
+
+        Empty texts and those that a tokenizer changes have no parts.
+        """
         cut = [CUTS.split(" " + text) if text else [] for text in texts]
         new = set().union(*cut) - self.known.keys()
         if len(self.known) + len(new) > self.most:
             self.known.clear()
+            self.store = PARTS.empty_table()
             new = set().union(*cut)
-        for run in runs_of_words(new):
-            self._learn(run)
-        for own in cut:
-            found = list(map(self.known.__getitem__, own))
-            yield [] if None in found else found
+        self._learn(new)
+        self.store = self.store.combine_chunks()
+        rows = [np.fromiter(map(self.known.__getitem__, own), np.int64, len(own)) for own in cut]
+        rows = [own if (own >= 0).all() else own[:0] for own in rows]
+        ends = np.cumsum([0, *map(len, rows)])
+        n_a, n_b, written, links = (column.combine_chunks() for column in self.store.take(pa.array(np.concatenate(rows))).columns)
+
+        def until(numbers: pa.Array) -> np.ndarray:
+            """The sum of the parts' numbers up to the end of each text."""
+            return np.append(0, np.cumsum(numbers.to_numpy()))[ends]
+
+        joined = pc.binary_join(pa.LargeListArray.from_arrays(ends, written), NOTHING).to_pylist()
+        digests = [hashlib.sha256(memoryview(own)[:-1]).hexdigest() if own else "" for own in joined]
+        places = until(pc.list_value_length(links))
+        linked = pa.ListArray.from_arrays(places.astype(np.int32), links.flatten())
+        return [*(pa.array(np.diff(p)) for p in (until(n_a), until(n_b), places)), pa.array(digests, pa.string()), linked]
 
 
 def aligned(texts: DataFrame, ranks: bytes, model: bytes, id_col: str, text_col: str) -> DataFrame:
@@ -116,13 +166,9 @@ def aligned(texts: DataFrame, ranks: bytes, model: bytes, id_col: str, text_col:
         portion = TaskContext.get().partitionId() << 32
         for batch in batches:
             for rows in portions(batch):
-                found = []
-                for (document, _), parts in zip(rows, shared.value["aligner"].parts([text for _, text in rows])):
-                    n_a, n_b, written, links = zip(*parts) if parts else ((), (), (), ())
-                    links = np.frombuffer(b"".join(links), "<i8")
-                    digest = hashlib.sha256(";".join(written).encode()).hexdigest() if parts else ""
-                    found.append((document, portion, sum(n_a), sum(n_b), len(links), digest, links))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], schema.names)
+                documents, own = zip(*rows)
+                found = [pa.array(documents, types[0]), pa.array([portion] * len(rows)), *shared.value["aligner"].align(list(own))]
+                yield pa.RecordBatch.from_arrays([column.cast(kind) for column, kind in zip(found, types)], schema.names)
                 portion += 1
 
     return texts.select(F.col(id_col), F.col(text_col)).mapInArrow(align, schema)

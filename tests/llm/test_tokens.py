@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -13,7 +14,7 @@ tokenizers = pytest.importorskip("tokenizers")
 sentencepiece = pytest.importorskip("sentencepiece")
 
 from exposure.llm import packing
-from exposure.llm.alignment import align_tokens, groups
+from exposure.llm.alignment import Aligner, align_tokens, groups
 from exposure.llm.best_fit import find_places, pack_whole, place_table, plan
 from exposure.llm.queries import token_alignment, tokenizer_file, whole_documents_packed
 
@@ -140,6 +141,23 @@ def test_alignment_matches_the_libraries(spark, monkeypatch):
         assert found[i] == want, texts[i]
 
 
+def test_aligning_new_words_costs_little_more_than_their_ids():
+    rng = random.Random(3)
+    words = list({" " + "".join(rng.choices("etaoinshrdlu", k=rng.randint(3, 12))) for _ in range(12_000)})
+    aligner = Aligner(tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
+
+    def seconds(action):
+        def once():
+            start = time.process_time()
+            action()
+            return time.process_time() - start
+
+        return min(once() for _ in range(5))
+
+    text = "".join(words)
+    assert seconds(lambda: aligner._learn(words)) < 2.5 * seconds(lambda: (aligner.bytes.encode(text), aligner.pieces.encode(text)))
+
+
 def test_queries_on_empty_and_repeated_rows(spark, tmp_path):
     for name, texts in (("empty", []), ("repeated", ["a b"] * 3 + [None])):
         table(spark, texts).write.parquet(f"{tmp_path}/{name}/documents.parquet")
